@@ -2,10 +2,12 @@
 
 A plain ``Window.orderBy(value)`` has no partition key and would move every
 row to one task.  Instead the values are first reduced to a histogram (one
-row per distinct value, a partial aggregate), the histogram is split into
-value ranges at approximate quantiles, running counts are taken inside each
-range in parallel, and the ranges' totals are added back as offsets.  The
-range boundaries only affect balance, never the result.
+row per distinct value, a partial aggregate).  Each distinct value falls in a
+value range given by a fixed, order-preserving function of the value (a
+signed log scale), so no statistics pass is needed to choose ranges.  Running
+counts are taken inside each range in parallel, and the ranges' totals,
+accumulated over the few hundred ranges in use, are added back as offsets.
+The ranges only affect balance, never the result.
 
 For a value held by ``c`` rows with inclusive running count ``cum``, twice
 the average rank is ``r2 = 2*cum - c + 1`` and the percentile rank is
@@ -19,45 +21,44 @@ from pyspark.sql import functions as F
 
 from recurra.functions.numeric import ceil_div
 
-RANGE_COUNT = 64
+# Ranges per doubling of |value|; at most about 64 * 16 * 2 ranges exist.
+RANGE_RESOLUTION = 16
 
 
-def _bucket_of(value: Column, bounds: Column) -> Column:
-    """Index of the value range: the number of boundaries below the value."""
-    return F.size(F.filter(bounds, lambda b: b < value))
+def value_range(value: Column, resolution: int = RANGE_RESOLUTION) -> Column:
+    """Order-preserving range index of a number: sign(v) * floor(log2(|v| + 1) * res)."""
+    v = value.cast("double")
+    return (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * resolution)).cast("long")
 
 
 def value_histogram(df: DataFrame, value: str, by: tuple[str, ...] = (),
-                    ranges: int = RANGE_COUNT) -> DataFrame:
+                    resolution: int = RANGE_RESOLUTION) -> DataFrame:
     """Per (by, distinct non-null value): count ``c``, running count ``cum``,
-    group total ``n``, and ``lo``/``hi``, the smallest and largest ``r2``.
-
-    Everything stays lazy: without grouping columns the one-row summary is
-    joined on a constant key with a broadcast (its size is one row).
-    """
-    keys = list(by) or ["_all"]
-    src = df if by else df.withColumn("_all", F.lit(0))
-    hist = (src.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")))
-    fractions = [i / ranges for i in range(1, ranges)]
-    stats = hist.groupBy(*keys).agg(
-        F.percentile_approx(value, fractions, 1000).alias("bounds"),
-        F.sum("c").alias("n"),
-        (F.min_by("c", value) + 1).alias("lo"),
-        (2 * F.sum("c") - F.max_by("c", value) + 1).alias("hi"))
-    hist = hist.join(stats if by else F.broadcast(stats), keys)
-    hist = hist.withColumn("_range", _bucket_of(F.col(value), F.col("bounds")))
+    group total ``n``, and ``lo``/``hi``, the smallest and largest ``r2``."""
+    keys = list(by)
+    hist = (df.where(F.col(value).isNotNull())
+            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
+            .withColumn("_range", value_range(F.col(value), resolution)))
+    totals = hist.groupBy(*keys, "_range").agg(
+        F.sum("c").alias("_range_n"),
+        F.min_by("c", value).alias("_first_c"),
+        F.max_by("c", value).alias("_last_c"))
+    group = Window.partitionBy(*keys)
+    ordered = group.orderBy("_range")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *keys, "_range",
+        F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_range_n").over(group).alias("n"),
+        (F.min_by("_first_c", "_range").over(group) + 1).alias("lo"),
+        (2 * F.sum("_range_n").over(group) - F.max_by("_last_c", "_range").over(group) + 1)
+        .alias("hi"))
+    if not keys:
+        offsets = F.broadcast(offsets)  # one row per range in use: bounded
     within = Window.partitionBy(*keys, "_range").orderBy(value)
-    hist = hist.withColumn("_cum_in", F.sum("c").over(within))
-    totals = hist.groupBy(*keys, "_range").agg(F.sum("c").alias("_range_n"))
-    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = totals.withColumn(
-        "_offset", F.coalesce(F.sum("_range_n").over(before), F.lit(0))).drop("_range_n")
-    if not by:
-        offsets = F.broadcast(offsets)  # at most ``ranges`` rows
-    return (hist.join(offsets, [*keys, "_range"])
-            .select(*by, value, "c", (F.col("_offset") + F.col("_cum_in")).alias("cum"),
+    return (hist.withColumn("_cum_in", F.sum("c").over(within))
+            .join(offsets, [*keys, "_range"])
+            .select(*keys, value, "c", (F.col("_offset") + F.col("_cum_in")).alias("cum"),
                     "n", "lo", "hi"))
 
 
@@ -71,44 +72,67 @@ def rank_bin(r2: Column, lo: Column, hi: Column, bins: int = 4) -> Column:
             .otherwise(F.greatest(F.lit(1), scaled))).cast("int")
 
 
-def attach_rank(df: DataFrame, value: str, prefix: str, by: tuple[str, ...] = (),
-                ranges: int = RANGE_COUNT) -> DataFrame:
-    """Add ``{prefix}_r2``, ``{prefix}_n``, ``{prefix}_lo`` and ``{prefix}_hi`` to
-    every row of ``df`` (null where the value is null).
+def attach_ranks(df: DataFrame, values: list[str], by: tuple[str, ...] = ()) -> DataFrame:
+    """For each column ``v`` of ``values`` add ``_{v}_r2``, ``_{v}_n``,
+    ``_{v}_lo`` and ``_{v}_hi`` to every row of ``df`` (null where ``v`` is null).
 
-    The join back to the rows is on (by, value); the histogram is usually
-    small enough for a broadcast join, and adaptive execution splits a hot
-    value on the row side otherwise.
+    Every histogram is built from the same ``df`` and joined back to it, so
+    the plan holds ``df`` once per measure and its shuffles are reused.  The
+    join back is on (by, value); a histogram is usually small enough to be
+    broadcast, and adaptive execution splits a hot value on the row side
+    otherwise.
     """
     keys = list(by)
-    hist = value_histogram(df, value, by, ranges).select(
-        *[F.col(k).alias(f"_key_{k}") for k in keys], F.col(value).alias("_v"),
-        (2 * F.col("cum") - F.col("c") + 1).alias(f"{prefix}_r2"),
-        F.col("n").alias(f"{prefix}_n"),
-        F.col("lo").alias(f"{prefix}_lo"),
-        F.col("hi").alias(f"{prefix}_hi"))
-    cond = [df[k] == hist[f"_key_{k}"] for k in keys] + [df[value] == hist["_v"]]
-    joined = df.join(hist, cond, "left")
-    return joined.select(*[df[c] for c in df.columns],
-                         f"{prefix}_r2", f"{prefix}_n", f"{prefix}_lo", f"{prefix}_hi")
+    out = df
+    for value in values:
+        p = f"_{value}"
+        hist = value_histogram(df, value, by).select(
+            *[F.col(k).alias(f"{p}_key_{k}") for k in keys], F.col(value).alias(f"{p}_v"),
+            (2 * F.col("cum") - F.col("c") + 1).alias(f"{p}_r2"),
+            F.col("n").alias(f"{p}_n"), F.col("lo").alias(f"{p}_lo"),
+            F.col("hi").alias(f"{p}_hi"))
+        cond = [out[k] == hist[f"{p}_key_{k}"] for k in keys] + [out[value] == hist[f"{p}_v"]]
+        out = out.join(hist, cond, "left").drop(
+            *[f"{p}_key_{k}" for k in keys], f"{p}_v")
+    return out
+
+
+def _drop_rank_cols(df: DataFrame, values: list[str]) -> DataFrame:
+    return df.drop(*[f"_{v}_{s}" for v in values for s in ("r2", "n", "lo", "hi")])
+
+
+def percentile_ranks(df: DataFrame, outputs: dict[str, str],
+                     by: tuple[str, ...] = ()) -> DataFrame:
+    """Add the tie-averaged percentile rank of each ``value`` as ``outputs[value]``."""
+    values = list(outputs)
+    ranked = attach_ranks(df, values, by)
+    ranked = ranked.withColumns({
+        out: F.col(f"_{v}_r2") / (2 * F.col(f"_{v}_n")) for v, out in outputs.items()})
+    return _drop_rank_cols(ranked, values)
 
 
 def percentile_rank(df: DataFrame, value: str, out: str, by: tuple[str, ...] = ()) -> DataFrame:
     """Add the tie-averaged percentile rank of ``value`` as ``out``."""
-    ranked = attach_rank(df, value, "_p", by)
-    return ranked.withColumn(out, F.col("_p_r2") / (2 * F.col("_p_n"))).drop(
-        "_p_r2", "_p_n", "_p_lo", "_p_hi")
+    return percentile_ranks(df, {value: out}, by)
+
+
+def rank_bins_many(df: DataFrame, outputs: dict[str, tuple[str, bool]], bins: int = 4,
+                   by: tuple[str, ...] = ()) -> DataFrame:
+    """Add equal-width percentile-rank bins: ``outputs[value] = (out, descending)``;
+    a descending bin b becomes bins + 1 - b (high values score low)."""
+    values = list(outputs)
+    ranked = attach_ranks(df, values, by)
+    cols = {}
+    for v, (out, descending) in outputs.items():
+        b = rank_bin(F.col(f"_{v}_r2"), F.col(f"_{v}_lo"), F.col(f"_{v}_hi"), bins)
+        cols[out] = (F.lit(bins + 1) - b).cast("int") if descending else b
+    return _drop_rank_cols(ranked.withColumns(cols), values)
 
 
 def rank_bins(df: DataFrame, value: str, out: str, bins: int = 4,
               by: tuple[str, ...] = (), descending: bool = False) -> DataFrame:
-    """Add the equal-width percentile-rank bin of ``value`` as ``out``;
-    ``descending`` turns bin b into bins + 1 - b (high values score low)."""
-    ranked = attach_rank(df, value, "_b", by)
-    b = rank_bin(F.col("_b_r2"), F.col("_b_lo"), F.col("_b_hi"), bins)
-    if descending:
-        b = (F.lit(bins + 1) - b).cast("int")
-    return ranked.withColumn(out, b).drop("_b_r2", "_b_n", "_b_lo", "_b_hi")
+    """Add the equal-width percentile-rank bin of ``value`` as ``out``."""
+    return rank_bins_many(df, {value: (out, descending)}, bins, by)
 
 
 def approx_rank_bins(df: DataFrame, value: str, out: str, bins: int = 4,

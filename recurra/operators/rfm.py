@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from recurra.functions.numeric import round_half_even
 from recurra.functions.status import clean_status, churn_label
-from recurra.operators.ranking import percentile_rank, rank_bins
+from recurra.operators.ranking import percentile_ranks as _percentile_ranks
+from recurra.operators.ranking import rank_bins_many
 from recurra.operators.usage import dedup_keep_last
 
 # RFM levels by total score, highest first: (minimum score, label).  The top
@@ -54,7 +55,9 @@ def customer_metrics(accounts: DataFrame, usage: DataFrame, as_of: str,
     holds one line per (by, customer, month).
     """
     keys = [*by, "customer"]
-    lines = usage if deduplicated else dedup_keep_last(usage)
+    needed = usage.select(*keys, "month", "assessments",
+                          *([] if deduplicated else ["row_seq"]))
+    lines = needed if deduplicated else dedup_keep_last(needed, by)
     per_account = lines.groupBy(*keys).agg(
         F.count("month").alias("frequency"),
         F.coalesce(F.sum("assessments"), F.lit(0)).cast("long").alias("total_assessments"))
@@ -67,17 +70,15 @@ def customer_metrics(accounts: DataFrame, usage: DataFrame, as_of: str,
 
 def percentile_ranks(metrics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Tie-averaged percentile rank of recency, frequency and MRR."""
-    out = percentile_rank(metrics, "recency", "recency_pct", by)
-    out = percentile_rank(out, "frequency", "frequency_pct", by)
-    return percentile_rank(out, "mrr", "mrr_pct", by)
+    return _percentile_ranks(metrics, {"recency": "recency_pct",
+                                       "frequency": "frequency_pct", "mrr": "mrr_pct"}, by)
 
 
 def rfm_scores(metrics: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Add r, f and m (1..4) over all rows of ``metrics``; recent accounts
     score a high r, frequent and high-paying accounts a high f and m."""
-    out = rank_bins(metrics, "recency", "r", by=by, descending=True)
-    out = rank_bins(out, "frequency", "f", by=by)
-    return rank_bins(out, "mrr", "m", by=by)
+    return rank_bins_many(metrics, {"recency": ("r", True), "frequency": ("f", False),
+                                    "mrr": ("m", False)}, by=by)
 
 
 def rfm_level(score: F.Column) -> F.Column:

@@ -26,16 +26,18 @@ def keyed_lines(usage: DataFrame) -> DataFrame:
     return usage.where(F.col("customer").isNotNull() & F.col("month").isNotNull())
 
 
-def dedup_keep_last(usage: DataFrame) -> DataFrame:
-    """One line per (customer, month): the line with the largest row_seq.
+def dedup_keep_last(usage: DataFrame, by: tuple[str, ...] = (),
+                    order: str = "row_seq") -> DataFrame:
+    """One line per (by, customer, month): the line with the largest ``order``.
 
     ``max_by`` over a struct is a partial aggregate, so repeated months of a
     hot account are reduced on the map side before the shuffle.
     """
-    cols = [c for c in usage.columns if c not in ("customer", "month")]
-    latest = F.max_by(F.struct(*cols), F.col("row_seq")).alias("_last")
+    keys = [*by, "customer", "month"]
+    cols = [c for c in usage.columns if c not in keys]
+    latest = F.max_by(F.struct(*cols), F.col(order)).alias("_last")
     return (keyed_lines(usage)
-            .groupBy("customer", "month")
+            .groupBy(*keys)
             .agg(latest)
             .select(*[F.col(f"_last.{c}").alias(c) if c in cols else F.col(c)
                       for c in usage.columns]))
