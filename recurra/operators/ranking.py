@@ -31,35 +31,58 @@ def value_range(value: Column, resolution: int = RANGE_RESOLUTION) -> Column:
     return (F.signum(v) * F.floor(F.log2(F.abs(v) + 1) * resolution)).cast("long")
 
 
-def value_histogram(df: DataFrame, value: str, by: tuple[str, ...] = (),
-                    resolution: int = RANGE_RESOLUTION) -> DataFrame:
-    """Per (by, distinct non-null value): count ``c``, running count ``cum``,
-    group total ``n``, and ``lo``/``hi``, the smallest and largest ``r2``."""
+def running_sums(table: DataFrame, value: str, measures: list[str],
+                 by: tuple[str, ...] = (), descending: bool = False,
+                 range_of=None, ends: tuple[str, ...] = ()) -> DataFrame:
+    """Inclusive running sums ``cum_<m>`` of ``measures`` in ``value`` order
+    within each ``by`` group, plus group totals ``total_<m>``; for each
+    measure of ``ends``, ``first_<m>`` and ``last_<m>`` hold its value on the
+    group's first and last row in that order.
+
+    ``table`` holds one row per (by, value).  Rows are split into ranges of
+    an order-preserving key (``range_of``, a signed log scale by default);
+    each range is summed in its own task and the few range totals are turned
+    into offsets with a window over the range table.
+    """
     keys = list(by)
-    hist = (df.where(F.col(value).isNotNull())
-            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c"))
-            .withColumn("_range", value_range(F.col(value), resolution)))
-    totals = hist.groupBy(*keys, "_range").agg(
-        F.sum("c").alias("_range_n"),
-        F.min_by("c", value).alias("_first_c"),
-        F.max_by("c", value).alias("_last_c"))
+    order = -F.col(value) if descending else F.col(value)
+    key = (range_of or value_range)(order)
+    ranged = table.withColumn("_range", key)
+    totals = ranged.groupBy(*keys, "_range").agg(
+        *[F.sum(m).alias(f"_rt_{m}") for m in measures],
+        *[F.min_by(m, order).alias(f"_rf_{m}") for m in ends],
+        *[F.max_by(m, order).alias(f"_rl_{m}") for m in ends])
     group = Window.partitionBy(*keys)
-    ordered = group.orderBy("_range")
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    before = group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *keys, "_range",
-        F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_range_n").over(group).alias("n"),
-        (F.min_by("_first_c", "_range").over(group) + 1).alias("lo"),
-        (2 * F.sum("_range_n").over(group) - F.max_by("_last_c", "_range").over(group) + 1)
-        .alias("hi"))
+        *[F.coalesce(F.sum(f"_rt_{m}").over(before), F.lit(0)).alias(f"_off_{m}")
+          for m in measures],
+        *[F.sum(f"_rt_{m}").over(group).alias(f"total_{m}") for m in measures],
+        *[F.min_by(f"_rf_{m}", "_range").over(group).alias(f"first_{m}") for m in ends],
+        *[F.max_by(f"_rl_{m}", "_range").over(group).alias(f"last_{m}") for m in ends])
     if not keys:
         offsets = F.broadcast(offsets)  # one row per range in use: bounded
-    within = Window.partitionBy(*keys, "_range").orderBy(value)
-    return (hist.withColumn("_cum_in", F.sum("c").over(within))
+    within = Window.partitionBy(*keys, "_range").orderBy(order)
+    return (ranged.withColumns({f"_in_{m}": F.sum(m).over(within) for m in measures})
             .join(offsets, [*keys, "_range"])
-            .select(*keys, value, "c", (F.col("_offset") + F.col("_cum_in")).alias("cum"),
-                    "n", "lo", "hi"))
+            .withColumns({f"cum_{m}": F.col(f"_off_{m}") + F.col(f"_in_{m}")
+                          for m in measures})
+            .drop("_range", *[f"_in_{m}" for m in measures],
+                  *[f"_off_{m}" for m in measures]))
+
+
+def value_histogram(df: DataFrame, value: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per (by, distinct non-null value): count ``c``, running count ``cum``,
+    group total ``n``, and ``lo``/``hi``, the smallest and largest ``r2``."""
+    keys = list(by)
+    hist = (df.where(F.col(value).isNotNull())
+            .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("c")))
+    cum = running_sums(hist, value, ["c"], by, ends=("c",))
+    return cum.select(*keys, value, "c", F.col("cum_c").alias("cum"),
+                      F.col("total_c").alias("n"),
+                      (F.col("first_c") + 1).alias("lo"),
+                      (2 * F.col("total_c") - F.col("last_c") + 1).alias("hi"))
 
 
 def rank_bin(r2: Column, lo: Column, hi: Column, bins: int = 4) -> Column:
