@@ -41,7 +41,7 @@ def class_positions(df: DataFrame, key: str, label: str = "label", seed: int = 4
                       F.col("total__one").cast("long").alias("class_size"))
 
 
-def test_quotas(class_sizes: dict[int, int], test_share: float) -> dict[int, int]:
+def holdout_quotas(class_sizes: dict[int, int], test_share: float) -> dict[int, int]:
     """Test rows per class: floor or ceil of share * size per class, adding
     up to ceil(share * N); the rounding goes to the largest remainders."""
     n = sum(class_sizes.values())
@@ -61,7 +61,7 @@ def stratified_split(df: DataFrame, key: str, label: str = "label", seed: int =
     sizes = {r[label]: r["n"] for r in
              df.where(F.col(label).isNotNull()).groupBy(label)
              .agg(F.count(F.lit(1)).alias("n")).collect()}
-    quotas = test_quotas(sizes, test_share)
+    quotas = holdout_quotas(sizes, test_share)
     quota = F.element_at(F.create_map(*[x for k, q in quotas.items()
                                         for x in (F.lit(k), F.lit(q))]), F.col(label))
     return pos.withColumn(

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from recurra.operators.metrics import ranking_metrics
-from recurra.operators.splits import stratified_folds, stratified_split, test_quotas
+from recurra.operators.splits import stratified_folds, stratified_split, holdout_quotas
 
 
 def test_ranking_metrics_fixture(spark):
@@ -23,9 +23,9 @@ def test_ranking_metrics_one_class_is_null(spark):
     assert r["roc_auc"] is None and r["negatives"] == 0
 
 
-def test_quotas_add_up():
-    assert test_quotas({0: 1022, 1: 563}, 0.2) == {0: 204, 1: 113}
-    q = test_quotas({0: 3, 1: 3}, 0.2)
+def holdout_quotas_add_up():
+    assert holdout_quotas({0: 1022, 1: 563}, 0.2) == {0: 204, 1: 113}
+    q = holdout_quotas({0: 3, 1: 3}, 0.2)
     assert sum(q.values()) == 2 and all(v in (0, 1) for v in q.values())
 
 
