@@ -8,13 +8,24 @@ returns a lazy DataFrame; ``run_rfm_report`` also writes the table as CSV.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from recurra.operators import rfm as R
 from recurra.operators import usage as U
 from recurra.operators.ranking import approx_rank_bins
-from recurra.sources.csv_io import write_csv
+from recurra.session import work_dir
+from recurra.sources.csv_io import read_csv, write_csv
 from recurra.sources.tables import read_subscriptions, read_usage
 
+# Schema of the RFM table as written and read back.
+RFM_SCHEMA = T.StructType([
+    T.StructField("customer", T.LongType()), T.StructField("status", T.StringType()),
+    T.StructField("recency", T.IntegerType()), T.StructField("frequency", T.LongType()),
+    T.StructField("mrr", T.DoubleType()), T.StructField("r", T.IntegerType()),
+    T.StructField("f", T.IntegerType()), T.StructField("m", T.IntegerType()),
+    T.StructField("rfm_segment", T.StringType()), T.StructField("rfm_score", T.IntegerType()),
+    T.StructField("rfm_level", T.StringType())])
+
 AS_OF = "2025-01-01"
 
 
@@ -56,6 +67,13 @@ def run_rfm_report(spark: SparkSession, root: str, out_dir: str, as_of: str = AS
     return path
 
 
+def rfm_csv_roundtrip(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Write the RFM table as CSV into a fresh work folder and read it back
+    with its declared schema."""
+    path = run_rfm_report(spark, root, work_dir(spark, "rfm-csv"), as_of)
+    return read_csv(spark, path, RFM_SCHEMA)
+
+
 def rfm_level_summary(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Per RFM level: mean recency, frequency and MRR, and accounts with an MRR."""
     return R.rfm_level_summary(rfm_report(spark, root, as_of))

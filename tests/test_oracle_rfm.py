@@ -25,3 +25,11 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, scale, job, sql):
     root = f"{data_root}/{scale}"
     assert_same_rows(job(spark, root), root, sql)
+
+
+def test_rfm_csv_roundtrip_keeps_every_row(spark, data_root):
+    root = f"{data_root}/sf0.01"
+    back = S.rfm_csv_roundtrip(spark, root)
+    direct = S.rfm_report(spark, root)
+    assert back.schema == S.RFM_SCHEMA
+    assert back.exceptAll(direct).count() == 0 and direct.exceptAll(back).count() == 0
