@@ -78,6 +78,47 @@ def _prepared(prefix: PipelineModel, df: DataFrame) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _put_json(spark: SparkSession, path: str, value) -> None:
+    """Write a small JSON result file (any Hadoop file system)."""
+    fs, p = _fs_path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray(json.dumps(value).encode("utf-8")))
+    out.close()
+
+
+def _get_json(spark: SparkSession, path: str):
+    """Read a small JSON result file, or None when it does not exist."""
+    fs, p = _fs_path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text)
+
+
+def _resumable(spark: SparkSession, folder: str | None, key: str, compute):
+    """Result of ``compute()``, kept as ``folder/key.json`` so that a rerun
+    after a stop reuses every finished fit."""
+    if folder is None:
+        return compute()
+    path = f"{folder}/{key}.json"
+    found = _get_json(spark, path)
+    if found is not None:
+        return found
+    value = compute()
+    _put_json(spark, path, value)
+    return value
+
+
 def _fold_metrics(scored: DataFrame) -> dict:
     """Balanced accuracy, class-1 recall, ROC AUC and average precision."""
     ba = M.balanced_accuracy(scored).first()
@@ -87,8 +128,11 @@ def _fold_metrics(scored: DataFrame) -> dict:
 
 
 def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
-                     folds: int = 5, seed: int = 42) -> list[dict]:
-    """Mean five-fold balanced accuracy of every candidate on ``train``."""
+                     folds: int = 5, seed: int = 42, parts_dir: str | None = None
+                     ) -> list[dict]:
+    """Mean five-fold balanced accuracy of every candidate on ``train``;
+    finished fits are kept under ``parts_dir`` when given."""
+    spark = train.sparkSession
     with_folds = stratified_folds(train, "customer", "label", folds, seed).checkpoint()
     prefixes = _pool(range(folds), lambda f: _fit_prefix(
         with_folds.where(F.col("fold") != f), features, max_features))
@@ -101,9 +145,12 @@ def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
     def run(task):
         c, f = task
         model, params = grid[c]
-        fitted = CM.make_classifier(model, params).fit(parts[f][0])
-        scored = CM.scored(fitted, parts[f][1], ["customer", "label"])
-        return c, M.balanced_accuracy(scored).first()["balanced_accuracy"]
+
+        def compute():
+            fitted = CM.make_classifier(model, params).fit(parts[f][0])
+            scored = CM.scored(fitted, parts[f][1], ["customer", "label"])
+            return M.balanced_accuracy(scored).first()["balanced_accuracy"]
+        return c, _resumable(spark, parts_dir, f"grid_{c}_{f}", compute)
 
     results = _pool(tasks, run)
     for a, b in parts:
@@ -123,9 +170,11 @@ def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
 
 
 def cross_validation_rows(labelled: DataFrame, features: list[str], max_features: int,
-                          best: dict[str, dict], folds: int = 20, seed: int = 42) -> list[dict]:
+                          best: dict[str, dict], folds: int = 20, seed: int = 42,
+                          parts_dir: str | None = None) -> list[dict]:
     """Twenty-fold train and test means of four metrics for each family's
     tuned candidate, fitted on all labelled rows but the held-out fold."""
+    spark = labelled.sparkSession
     with_folds = stratified_folds(labelled, "customer", "label", folds, seed).checkpoint()
     prefixes = _pool(range(folds), lambda f: _fit_prefix(
         with_folds.where(F.col("fold") != f), features, max_features))
@@ -136,9 +185,14 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
 
     def run(task):
         model, f = task
-        fitted = CM.make_classifier(model, best[model]).fit(parts[f][0])
-        test = _fold_metrics(CM.scored(fitted, parts[f][1], ["customer", "label"]))
-        train = _fold_metrics(CM.scored(fitted, parts[f][0], ["customer", "label"]))
+
+        def compute():
+            fitted = CM.make_classifier(model, best[model]).fit(parts[f][0])
+            test = _fold_metrics(CM.scored(fitted, parts[f][1], ["customer", "label"]))
+            train = _fold_metrics(CM.scored(fitted, parts[f][0], ["customer", "label"]))
+            return [test, train]
+        test, train = _resumable(spark, parts_dir, f"cv_{model}_{f}_{CM.dumps(best[model])}",
+                                 compute)
         return model, f, test, train
 
     results = _pool(tasks, run)
@@ -179,23 +233,27 @@ def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None
     a = n if a is None else a
     base = (out_dir or _store_path(spark, root, as_of, n, a, seed)).rstrip("/")
     done = f"{base}/_run.json"
-    if _exists(spark, done):
-        return json.loads(spark.read.text(done, wholetext=True).first()[0])
+    finished = _get_json(spark, done)
+    if finished is not None:
+        return finished
     features = lag_columns(n)
-    table = churn_features(spark, root, as_of, n)
-    table.write.mode("overwrite").parquet(f"{base}/features")
+    if not _exists(spark, f"{base}/split/_SUCCESS"):
+        churn_features(spark, root, as_of, n).write.mode("overwrite").parquet(f"{base}/features")
+        table = spark.read.parquet(f"{base}/features")
+        labelled = table.where(F.col("label").isNotNull())
+        stratified_split(labelled.select("customer", "label"), "customer", "label", seed) \
+            .write.mode("overwrite").parquet(f"{base}/split")
     table = spark.read.parquet(f"{base}/features")
     labelled = table.where(F.col("label").isNotNull())
-    split = stratified_split(labelled.select("customer", "label"), "customer", "label", seed)
-    split.write.mode("overwrite").parquet(f"{base}/split")
     split = spark.read.parquet(f"{base}/split")
     data = labelled.join(split.select("customer", "split"), "customer")
     train = data.where(F.col("split") == "train").checkpoint()
     test = data.where(F.col("split") == "test")
 
-    grid = grid_search_rows(train, features, a, 5, seed)
+    grid = grid_search_rows(train, features, a, 5, seed, f"{base}/parts")
     best = {r["model"]: r["param_map"] for r in grid if r["model_rank"] == 1}
-    cv = {r["model"]: r for r in cross_validation_rows(labelled, features, a, best, 20, seed)}
+    cv = {r["model"]: r for r in cross_validation_rows(labelled, features, a, best, 20, seed,
+                                                        f"{base}/parts")}
 
     def final(model: str):
         fitted = CM.chain(features, model, best[model], a).fit(train)
@@ -240,8 +298,7 @@ def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None
         r.pop("param_map")
     result = {"base": base, "best_model": board[0]["model"], "leaderboard": board,
               "grid": grid, "as_of": as_of, "n": n, "a": a, "seed": seed}
-    spark.createDataFrame([(json.dumps(result),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(done)
+    _put_json(spark, done, result)
     return result
 
 
