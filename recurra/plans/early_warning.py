@@ -191,8 +191,8 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
             test = _fold_metrics(CM.scored(fitted, parts[f][1], ["customer", "label"]))
             train = _fold_metrics(CM.scored(fitted, parts[f][0], ["customer", "label"]))
             return [test, train]
-        test, train = _resumable(spark, parts_dir, f"cv_{model}_{f}_{CM.dumps(best[model])}",
-                                 compute)
+        tag = hashlib.sha1(CM.dumps(best[model]).encode()).hexdigest()[:10]
+        test, train = _resumable(spark, parts_dir, f"cv_{model}_{f}_{tag}", compute)
         return model, f, test, train
 
     results = _pool(tasks, run)
