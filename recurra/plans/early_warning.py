@@ -432,11 +432,15 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     best = {r["model"]: dict(r["best_params"]) for r in run["leaderboard"]}
     parsed = {m: {k: _parse(v) for k, v in p.items()} for m, p in best.items()}
     other = spark.newSession()
-    out = None
-    for model in CM.FAMILIES:
+
+    def save(model: str):
         fitted = CM.chain(features, model, parsed[model], 4).fit(train)
         path = f"{run['base']}/reload/{model}"
         fitted.write().overwrite().save(path)
+        return model, fitted, path
+
+    out = None
+    for model, fitted, path in _pool(CM.FAMILIES, save):
         before = CM.scored(fitted, table, ["customer"])
         loaded = PipelineModel.load(path)
         after = CM.scored(loaded, other.read.parquet(f"{run['base']}/features"), ["customer"])
