@@ -74,7 +74,7 @@ def _fit_prefix(train: DataFrame, features: list[str], max_features: int) -> Pip
 
 
 def _prepared(prefix: PipelineModel, df: DataFrame) -> DataFrame:
-    return (prefix.transform(df).select("customer", "label", "selected")
+    return (prefix.transform(df).select("customer", CM.binary_label("label"), "selected")
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
