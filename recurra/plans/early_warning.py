@@ -33,6 +33,7 @@ from recurra.operators import metrics as M
 from recurra.operators.churn import lag_columns
 from recurra.operators.splits import stratified_folds, stratified_split
 from recurra.session import checkpoint_root
+from recurra.sources import results as R
 from recurra.sources.csv_io import read_csv, write_csv
 from recurra.plans.usage_jobs import churn_features
 
@@ -78,31 +79,8 @@ def _prepared(prefix: PipelineModel, df: DataFrame) -> DataFrame:
             .persist(StorageLevel.MEMORY_AND_DISK))
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _put_json(spark: SparkSession, path: str, value) -> None:
-    """Write a small JSON result file (any Hadoop file system)."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(json.dumps(value).encode("utf-8")))
-    out.close()
-
-
-def _get_json(spark: SparkSession, path: str):
-    """Read a small JSON result file, or None when it does not exist."""
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-    return json.loads(text)
+_get_json = R.get_json
+_put_json = R.put_json
 
 
 def _resumable(spark: SparkSession, folder: str | None, key: str, compute):
@@ -219,10 +197,7 @@ def _store_path(spark: SparkSession, root: str, as_of: str, n: int, a: int, seed
     return f"{checkpoint_root(spark)}/recurra-churn-{digest}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+_exists = R.exists
 
 
 def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None,
