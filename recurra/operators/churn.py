@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recurra.functions.status import churn_label, clean_status
-from recurra.operators.usage import (last_n_months, latest_month_spans, monthly_rollup)
+from recurra.operators.usage import last_n_months, monthly_rollup
 
 LAG_MEASURES = ("utilisation", "invitations", "gap")
 LAG_TYPES = {"utilisation": "double", "invitations": "long", "gap": "int", "hire_ratio": "double"}
@@ -26,10 +26,12 @@ def lag_columns(n: int, measures: tuple[str, ...] = LAG_MEASURES) -> list[str]:
 
 def lag_block(slots: DataFrame, n: int, measures: tuple[str, ...] = LAG_MEASURES,
               by: tuple[str, ...] = ()) -> DataFrame:
-    """Pivot slots 1..n of each measure into ``<measure>_<i>`` columns."""
+    """Pivot slots 1..n of each measure into ``<measure>_<i>`` columns, with
+    the account's latest month (slot 1) as ``latest_month``."""
     aggs = [F.max(F.when(F.col("slot") == i, F.col(m))).alias(f"{m}_{i}")
             for m in measures for i in range(1, n + 1)]
-    return slots.groupBy(*by, "customer").agg(*aggs)
+    latest = F.max(F.when(F.col("slot") == 1, F.col("month"))).alias("latest_month")
+    return slots.groupBy(*by, "customer").agg(latest, *aggs)
 
 
 def fill_lags(df: DataFrame, n: int, measures: tuple[str, ...]) -> DataFrame:
@@ -48,13 +50,13 @@ def churn_features(accounts: DataFrame, usage: DataFrame, as_of: str, n: int = 4
     rollup = usage if rolled_up else monthly_rollup(usage, by)
     slots = last_n_months(rollup, accounts, n, by)
     lags = lag_block(slots, n, measures, by)
-    spans = latest_month_spans(rollup, accounts, as_of, by).drop("latest_month")
-    out = (accounts.select(*keys, "status")
-           .join(spans, keys, "left")
-           .join(lags, keys, "left"))
+    out = accounts.select(*keys, "status", "start_date", "end_date").join(lags, keys, "left")
+    end = F.coalesce(F.col("end_date"), F.to_date(F.lit(as_of)))
+    since_start = F.abs(F.datediff("latest_month", "start_date")).cast("int")
+    since_end = F.abs(F.datediff(end, "latest_month")).cast("int")
     out = fill_lags(out, n, measures)
     return out.select(*keys, clean_status("status").alias("status"),
-                      F.col("since_start").cast("int"), F.col("since_end").cast("int"),
+                      since_start.alias("since_start"), since_end.alias("since_end"),
                       *lag_columns(n, measures),
                       churn_label("status").alias("label"))
 
@@ -70,7 +72,7 @@ def churn_features_asof(accounts: DataFrame, usage: DataFrame, cutoff: str,
 def hire_ratio_lags(accounts: DataFrame, usage: DataFrame, n: int = 4) -> DataFrame:
     """Hire ratio of each account's last ``n`` active months, 0 when missing."""
     rollup = monthly_rollup(usage)
-    lags = lag_block(last_n_months(rollup, accounts, n), n, ("hire_ratio",))
+    lags = lag_block(last_n_months(rollup, accounts, n), n, ("hire_ratio",)).drop("latest_month")
     out = accounts.select("customer").join(lags, "customer", "left")
     return fill_lags(out, n, ("hire_ratio",)).select(
         "customer", *lag_columns(n, ("hire_ratio",)))
