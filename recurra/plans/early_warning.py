@@ -11,8 +11,10 @@ scores every account.
 Within one fold the assembler, scaler and selector do not depend on the
 candidate, so they are fitted once per fold and their output is persisted;
 the candidates' classifier fits then run concurrently from driver threads.
-Everything the job produces is written under one folder; a later call with
-the same inputs and parameters reads it back instead of training again.
+Everything the job produces is written under one folder (by default in the
+application's checkpoint folder); a later call with the same inputs and
+parameters reads it back instead of training again, and a stopped run
+resumes from the fits it already finished.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ from recurra.operators import churn_models as CM
 from recurra.operators import metrics as M
 from recurra.operators.churn import lag_columns
 from recurra.operators.splits import stratified_folds, stratified_split
-from recurra.session import checkpoint_root
+from recurra.session import application_dir, checkpoint_root
 from recurra.sources import results as R
 from recurra.sources.csv_io import read_csv, write_csv
 from recurra.plans.usage_jobs import churn_features
@@ -194,7 +196,7 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
 def _store_path(spark: SparkSession, root: str, as_of: str, n: int, a: int, seed: int) -> str:
     key = json.dumps([os.path.abspath(root), as_of, n, a, seed, VERSION])
     digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return f"{checkpoint_root(spark)}/recurra-churn-{digest}"
+    return f"{application_dir(spark)}/recurra-churn-{digest}"
 
 
 _exists = R.exists

@@ -55,6 +55,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def application_dir(spark: SparkSession) -> str:
+    """This application's own folder under the shared checkpoint folder.
+
+    Spark names it when the checkpoint folder is set; results kept here are
+    shared by the queries of one application and never by another run.
+    """
+    checkpoint_root(spark)
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared checkpoint folder."""
     root = checkpoint_root(spark)
