@@ -20,7 +20,7 @@ from recurra.operators.usage import dedup_keep_last
 from recurra.session import checkpoint_root
 
 # RFM levels by total score, highest first: (minimum score, label).  The top
-# label keeps the spelling of the original reports.
+# label is spelled as existing RFM reports spell it, so exports stay comparable.
 RFM_LEVELS = (
     (9, "Can't Loose Them"),
     (8, "Champions"),
