@@ -17,7 +17,7 @@ from recurra.functions.status import clean_status, churn_label
 from recurra.operators.ranking import percentile_ranks as _percentile_ranks
 from recurra.operators.ranking import rank_bins_many
 from recurra.operators.usage import dedup_keep_last
-from recurra.session import checkpoint_root
+from recurra.session import cut_lineage
 
 # RFM levels by total score, highest first: (minimum score, label).  The top
 # label is spelled as existing RFM reports spell it, so exports stay comparable.
@@ -110,8 +110,7 @@ def rfm_table(accounts: DataFrame, usage: DataFrame, as_of: str,
     metrics = customer_metrics(accounts, usage, as_of, by, clamp_end_date, deduplicated)
     # One row per account, read by every rank histogram: materialise it once
     # so the usage table is aggregated in a single pass.
-    checkpoint_root(metrics.sparkSession)
-    metrics = metrics.checkpoint()
+    metrics = cut_lineage(metrics)
     scored = label_rfm(rfm_scores(metrics, by)).withColumn("status", clean_status("status"))
     if not keep_non_renewing:
         scored = scored.where(~F.col("status").eqNullSafe("non_renewing"))

@@ -34,7 +34,7 @@ from recurra.operators import churn_models as CM
 from recurra.operators import metrics as M
 from recurra.operators.churn import lag_columns
 from recurra.operators.splits import stratified_folds, stratified_split
-from recurra.session import application_dir, checkpoint_root
+from recurra.session import application_dir, checkpoint_root, cut_lineage
 from recurra.sources import results as R
 from recurra.sources.csv_io import read_csv, write_csv
 from recurra.plans.usage_jobs import churn_features
@@ -113,7 +113,7 @@ def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
     """Mean five-fold balanced accuracy of every candidate on ``train``;
     finished fits are kept under ``parts_dir`` when given."""
     spark = train.sparkSession
-    with_folds = stratified_folds(train, "customer", "label", folds, seed).checkpoint()
+    with_folds = cut_lineage(stratified_folds(train, "customer", "label", folds, seed))
     prefixes = _pool(range(folds), lambda f: _fit_prefix(
         with_folds.where(F.col("fold") != f), features, max_features))
     parts = [(_prepared(p, with_folds.where(F.col("fold") != f)),
@@ -155,7 +155,7 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
     """Twenty-fold train and test means of four metrics for each family's
     tuned candidate, fitted on all labelled rows but the held-out fold."""
     spark = labelled.sparkSession
-    with_folds = stratified_folds(labelled, "customer", "label", folds, seed).checkpoint()
+    with_folds = cut_lineage(stratified_folds(labelled, "customer", "label", folds, seed))
     prefixes = _pool(range(folds), lambda f: _fit_prefix(
         with_folds.where(F.col("fold") != f), features, max_features))
     parts = [(_prepared(p, with_folds.where(F.col("fold") != f)),
@@ -224,7 +224,7 @@ def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None
     labelled = table.where(F.col("label").isNotNull())
     split = spark.read.parquet(f"{base}/split")
     data = labelled.join(split.select("customer", "split"), "customer")
-    train = data.where(F.col("split") == "train").checkpoint()
+    train = cut_lineage(data.where(F.col("split") == "train"))
     test = data.where(F.col("split") == "test")
 
     grid = grid_search_rows(train, features, a, 5, seed, f"{base}/parts")
@@ -289,7 +289,7 @@ def leaderboard_frame(spark: SparkSession, board: list[dict]) -> DataFrame:
 def _train_test(spark: SparkSession, root: str, seed: int = 42):
     table = churn_features(spark, root).where(F.col("label").isNotNull())
     split = stratified_split(table.select("customer", "label"), "customer", "label", seed)
-    data = table.join(split.select("customer", "split"), "customer").checkpoint()
+    data = cut_lineage(table.join(split.select("customer", "split"), "customer"))
     return data.where(F.col("split") == "train"), data.where(F.col("split") == "test")
 
 
@@ -404,7 +404,7 @@ def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
     in a new session and compare the two scorings on every account."""
     run = run_churn_warning(spark, root)
     features = lag_columns(4)
-    table = churn_features(spark, root).checkpoint()
+    table = cut_lineage(churn_features(spark, root))
     train, _ = _train_test(spark, root)
     best = {r["model"]: dict(r["best_params"]) for r in run["leaderboard"]}
     parsed = {m: {k: _parse(v) for k, v in p.items()} for m, p in best.items()}
