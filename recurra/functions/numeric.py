@@ -22,3 +22,8 @@ def ceil_div(num: Column, den: Column) -> Column:
     """Ceiling of num / den for integers with den > 0, exact in integer arithmetic."""
     rem = F.pmod(num, den)
     return ((num - rem) / den).cast("long") + F.when(rem > 0, F.lit(1)).otherwise(F.lit(0))
+
+
+def two_decimals(col: Column | str) -> Column:
+    """A number as text with two decimals, for display exports."""
+    return F.format_string("%.2f", F.col(col) if isinstance(col, str) else col)

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recurra.functions.numeric import two_decimals
 from recurra.operators import churn_models as CM
 from recurra.operators import metrics as M
 from recurra.operators.churn import lag_columns
@@ -270,7 +271,9 @@ def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None
                        ["customer", "status", "label", "split"])
     scored = scored.select(*[F.col(f.name).cast(f.dataType) for f in SCORED_SCHEMA.fields])
     write_csv(scored, f"{base}/scored")
-    write_csv(leaderboard_frame(spark, board), f"{base}/leaderboard")
+    frame = leaderboard_frame(spark, board)
+    write_csv(frame, f"{base}/leaderboard")
+    write_csv(display_leaderboard(frame), f"{base}/leaderboard_display")
     for r in grid:
         r.pop("param_map")
     result = {"base": base, "best_model": board[0]["model"], "leaderboard": board,
@@ -279,6 +282,13 @@ def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None
     return result
 
 
+def display_leaderboard(frame: DataFrame) -> DataFrame:
+    """The leaderboard for people: every metric as text with two decimals."""
+    return frame.select(*[two_decimals(f.name).alias(f.name)
+                          if isinstance(f.dataType, T.DoubleType) else F.col(f.name)
+                          for f in frame.schema.fields])
+
+
 def leaderboard_frame(spark: SparkSession, board: list[dict]) -> DataFrame:
     rows = [tuple(r.get(f.name) for f in LEADERBOARD_SCHEMA.fields) for r in board]
     return spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
