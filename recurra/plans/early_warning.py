@@ -77,9 +77,19 @@ def _fit_prefix(train: DataFrame, features: list[str], max_features: int) -> Pip
     return Pipeline(stages=CM.prefix_stages(features, max_features)).fit(train)
 
 
-def _prepared(prefix: PipelineModel, df: DataFrame) -> DataFrame:
+ROWS_PER_PARTITION = 200_000
+
+
+def _prepared(prefix: PipelineModel, df: DataFrame, rows: int) -> DataFrame:
+    """Scaled and selected rows of one fold, cached for the candidates' fits.
+
+    Iterative fits run many small jobs over the same rows, so the rows are
+    packed into as few partitions as their size allows (about 200k rows per
+    partition): a small fold trains in one task, a large one stays parallel.
+    """
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
     return (prefix.transform(df).select("customer", CM.binary_label("label"), "selected")
-            .persist(StorageLevel.MEMORY_AND_DISK))
+            .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
 
 
 _get_json = R.get_json
@@ -115,10 +125,11 @@ def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
     finished fits are kept under ``parts_dir`` when given."""
     spark = train.sparkSession
     with_folds = cut_lineage(stratified_folds(train, "customer", "label", folds, seed))
+    rows = with_folds.count()
     prefixes = _pool(range(folds), lambda f: _fit_prefix(
         with_folds.where(F.col("fold") != f), features, max_features))
-    parts = [(_prepared(p, with_folds.where(F.col("fold") != f)),
-              _prepared(p, with_folds.where(F.col("fold") == f)))
+    parts = [(_prepared(p, with_folds.where(F.col("fold") != f), rows),
+              _prepared(p, with_folds.where(F.col("fold") == f), rows // folds + 1))
              for f, p in enumerate(prefixes)]
     grid = CM.candidate_grid()
     tasks = [(c, f) for c in range(len(grid)) for f in range(folds)]
@@ -157,10 +168,11 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
     tuned candidate, fitted on all labelled rows but the held-out fold."""
     spark = labelled.sparkSession
     with_folds = cut_lineage(stratified_folds(labelled, "customer", "label", folds, seed))
+    rows = with_folds.count()
     prefixes = _pool(range(folds), lambda f: _fit_prefix(
         with_folds.where(F.col("fold") != f), features, max_features))
-    parts = [(_prepared(p, with_folds.where(F.col("fold") != f)),
-              _prepared(p, with_folds.where(F.col("fold") == f)))
+    parts = [(_prepared(p, with_folds.where(F.col("fold") != f), rows),
+              _prepared(p, with_folds.where(F.col("fold") == f), rows // folds + 1))
              for f, p in enumerate(prefixes)]
     tasks = [(m, f) for m in CM.FAMILIES for f in range(folds)]
 
