@@ -393,10 +393,15 @@ def churn_warning_run(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, f"{run['base']}/scored", SCORED_SCHEMA)
 
 
-def early_warning_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score every account with the saved best chain of the job."""
+def early_warning_scores(spark: SparkSession, root: str, model_name: str | None = None
+                         ) -> DataFrame:
+    """Score every account with a saved chain of the job: the top-ranked one,
+    or the family named by ``model_name``."""
     run = run_churn_warning(spark, root)
-    model = PipelineModel.load(f"{run['base']}/models/{run['best_model']}")
+    chosen = model_name or run["best_model"]
+    if chosen not in CM.FAMILIES:
+        raise ValueError(f"unknown model family {chosen}")
+    model = PipelineModel.load(f"{run['base']}/models/{chosen}")
     return CM.scored(model, churn_features(spark, root), ["customer"]).select(
         "customer", "prediction", "probability")
 
