@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SUBSCRIPTIONS_SCHEMA = T.StructType([
@@ -56,7 +57,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_subscriptions(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "subscriptions")
+    """The account table; a NaN MRR is read as null (unknown), since NaN
+    would otherwise rank above every number."""
+    df = read_table(spark, root, "subscriptions")
+    return df.withColumn("mrr", F.when(~F.isnan("mrr"), F.col("mrr")))
 
 
 def read_usage(spark: SparkSession, root: str) -> DataFrame:
