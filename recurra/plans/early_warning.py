@@ -22,6 +22,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -215,13 +216,26 @@ def _store_path(spark: SparkSession, root: str, as_of: str, n: int, a: int, seed
 _exists = R.exists
 
 
+_RUN_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
 def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None,
                       as_of: str = AS_OF, n: int = 4, a: int | None = None,
                       seed: int = 42) -> dict:
     """Run (or read back) the early-warning job; returns the folder paths and
-    the leaderboard, grid and validation rows."""
+    the leaderboard, grid and validation rows.  Concurrent calls for the same
+    folder wait for one another, so the job trains once."""
     a = n if a is None else a
     base = (out_dir or _store_path(spark, root, as_of, n, a, seed)).rstrip("/")
+    with _LOCKS_GUARD:
+        lock = _RUN_LOCKS.setdefault(base, threading.Lock())
+    with lock:
+        return _run_churn_warning(spark, root, base, as_of, n, a, seed)
+
+
+def _run_churn_warning(spark: SparkSession, root: str, base: str, as_of: str, n: int,
+                       a: int, seed: int) -> dict:
     done = f"{base}/_run.json"
     finished = _get_json(spark, done)
     if finished is not None:
