@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--n", type=int, default=4, help="months of history per account")
     parser.add_argument("--a", type=int, default=None, help="feature cap (default n)")
     parser.add_argument("--k", type=int, default=None, help="clusters (default: suggested)")
+    parser.add_argument("--hire-ratio", action="store_true",
+                        help="add hire-ratio lags to the feature table")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -40,7 +42,8 @@ def main(argv: list[str] | None = None) -> None:
         result = run_cluster_report(spark, args.tables, args.out, args.as_of, args.k)
     elif args.job == "features":
         from recurra.plans.usage_jobs import run_churn_features
-        result = {"path": run_churn_features(spark, args.tables, args.out, args.as_of, args.n)}
+        result = {"path": run_churn_features(spark, args.tables, args.out, args.as_of, args.n,
+                                             args.hire_ratio)}
     elif args.job == "churn":
         from recurra.plans.early_warning import run_churn_warning
         run = run_churn_warning(spark, args.tables, args.out, args.as_of, args.n, args.a)

@@ -39,16 +39,20 @@ def latest_month_spans(spark: SparkSession, root: str, as_of: str = AS_OF) -> Da
                                 read_subscriptions(spark, root), as_of)
 
 
-def churn_features(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 4) -> DataFrame:
-    """The churn feature table, one row per account."""
-    return C.churn_features(read_subscriptions(spark, root), read_usage(spark, root), as_of, n)
+def churn_features(spark: SparkSession, root: str, as_of: str = AS_OF, n: int = 4,
+                   hire_ratio: bool = False) -> DataFrame:
+    """The churn feature table, one row per account; ``hire_ratio`` adds the
+    hire ratio of the same n months as a fourth block of lags."""
+    measures = (*C.LAG_MEASURES, "hire_ratio") if hire_ratio else C.LAG_MEASURES
+    return C.churn_features(read_subscriptions(spark, root), read_usage(spark, root), as_of, n,
+                            measures=measures)
 
 
 def run_churn_features(spark: SparkSession, root: str, out_dir: str, as_of: str = AS_OF,
-                       n: int = 4) -> str:
+                       n: int = 4, hire_ratio: bool = False) -> str:
     """Build the churn feature table for ``as_of`` and ``n`` and write it as Parquet."""
     path = f"{out_dir.rstrip('/')}/churn_features"
-    churn_features(spark, root, as_of, n).write.mode("overwrite").parquet(path)
+    churn_features(spark, root, as_of, n, hire_ratio).write.mode("overwrite").parquet(path)
     return path
 
 

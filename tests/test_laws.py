@@ -94,3 +94,11 @@ def test_profile_weights_sum_to_zero(spark, sf001):
         assert abs(sum(r["mean"] * sizes[r["cluster"]] for r in rows)) < 1e-6
         for r in rows:
             assert r["low"] is None or r["low"] <= r["mean"] <= r["high"]
+
+
+def test_hire_ratio_block_matches_its_own_query(spark, sf001):
+    full = J.churn_features(spark, sf001, hire_ratio=True)
+    lags = J.hire_ratio_lags(spark, sf001)
+    block = full.select("customer", *[f"hire_ratio_{i}" for i in range(1, 5)])
+    assert block.exceptAll(lags).count() == 0 and lags.exceptAll(block).count() == 0
+    assert full.columns[-1] == "label"
