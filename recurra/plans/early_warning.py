@@ -119,6 +119,22 @@ def _fold_metrics(scored: DataFrame) -> dict:
             "roc_auc": rk["roc_auc"], "average_precision": rk["average_precision"]}
 
 
+def fold_metrics_by_side(scored: DataFrame) -> dict[str, dict]:
+    """``_fold_metrics`` for the 'train' and 'test' rows of one scoring, in
+    one pass per metric (grouped by the ``_side`` column)."""
+    ba = {r["_side"]: r for r in M.balanced_accuracy(scored, by=("_side",)).collect()}
+    rk = {r["_side"]: r for r in M.ranking_metrics(
+        scored.withColumnRenamed("probability", "score"), by=("_side",)).collect()}
+    out = {}
+    for side in ("train", "test"):
+        b, r = ba.get(side), rk.get(side)
+        out[side] = {"balanced_accuracy": b["balanced_accuracy"] if b else None,
+                     "recall": b["recall_1"] if b else None,
+                     "roc_auc": r["roc_auc"] if r else None,
+                     "average_precision": r["average_precision"] if r else None}
+    return out
+
+
 def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
                      folds: int = 5, seed: int = 42, parts_dir: str | None = None
                      ) -> list[dict]:
@@ -182,9 +198,10 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
 
         def compute():
             fitted = CM.make_classifier(model, best[model]).fit(parts[f][0])
-            test = _fold_metrics(CM.scored(fitted, parts[f][1], ["customer", "label"]))
-            train = _fold_metrics(CM.scored(fitted, parts[f][0], ["customer", "label"]))
-            return [test, train]
+            both = (parts[f][0].withColumn("_side", F.lit("train"))
+                    .unionByName(parts[f][1].withColumn("_side", F.lit("test"))))
+            sides = fold_metrics_by_side(CM.scored(fitted, both, ["customer", "label", "_side"]))
+            return [sides["test"], sides["train"]]
         tag = hashlib.sha1(CM.dumps(best[model]).encode()).hexdigest()[:10]
         test, train = _resumable(spark, parts_dir, f"cv_{model}_{f}_{tag}", compute)
         return model, f, test, train
