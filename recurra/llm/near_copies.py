@@ -15,8 +15,8 @@ Only connected groups are wanted, not all pairs.  In every short list the most
 typical document is compared with the others first, which joins a large group
 of near copies with as many comparisons as it has members.  Only lists that
 still hold several groups need more: each document outside a list's largest
-group is compared with the members of the other groups.  No possible link
-between different groups stays unchecked.
+group is searched among the sets of the other groups, in blocks that hold their
+own inverted lists.  No possible link between different groups stays unchecked.
 
 Words are runs without ASCII white space, A-Z in lower case; a text of one to
 four words is a single shingle.  Null texts and texts without words have no
@@ -42,6 +42,7 @@ from recurra.session import cut_lineage
 SHINGLE_WORDS = 5
 PERCENT = 75
 KEY_BYTES = 6
+BLOCK_SETS = 2000
 
 _WORDS = byte_table(b" \t\n\v\f\r")
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -127,6 +128,65 @@ def _short_lists(sets: DataFrame) -> DataFrame:
                     F.explode(F.slice("lists", F.lit(1), short.cast("int"))["key"]).alias("key")))
 
 
+def _search_outsiders(lists: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between groups that share a short list (key, doc_id, group).
+
+    Outside a list's largest group, documents are queries.  Sets lie in blocks,
+    those of a group together but never many in one block, and a query goes to
+    the blocks that its short lists name.
+    """
+    members = lists.groupBy("group").agg(F.count_distinct("doc_id").alias("members"))
+    blocks = max(1, -(-sets.count() // BLOCK_SETS))
+    part = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") / BLOCK_SETS))
+    placed = (lists.select("doc_id", "group").distinct().join(members, "group")
+              .withColumn("block", F.pmod(F.xxhash64("group", part), F.lit(blocks))).select("doc_id", "group", "block"))
+    placed = cut_lineage(placed)
+    held = (lists.select("key", "doc_id").join(placed, "doc_id").groupBy("key", "group", "block")
+            .agg(F.count(F.lit(1)).alias("members")))
+    largest = (held.groupBy("key", "group").agg(F.sum("members").alias("members"))
+               .groupBy("key").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("members", "group"))["group"].alias("main"))
+               .where("groups > 1").select("key", "main"))
+    queries = lists.join(largest, "key").where("group <> main").select("key", "doc_id", F.col("group").alias("own"))
+    routes = (queries.join(held.select("key", "group", "block"), "key").where("group <> own")
+              .select("doc_id", "own", "block").distinct())
+    queries = routes.join(sets, "doc_id").select("block", "doc_id", F.col("own").alias("group"), "n", "keys")
+    stored = placed.join(sets, "doc_id").select("block", "doc_id", "group", "n", "keys")
+    queries = queries.toDF(*queries.columns)  # both sides come from the same sets: new column identities
+    return (queries.groupBy("block").cogroup(stored.groupBy("block"))
+            .applyInArrow(_divide_skip, "a long, b long"))
+
+
+def _divide_skip(queries: pa.Table, stored: pa.Table) -> pa.Table:
+    """One link between each query and each other group of the block that it links with."""
+    ids, sizes, groups = (stored[c].to_numpy() for c in ("doc_id", "n", "group"))
+    sets = stored["keys"].combine_chunks()
+    lengths = np.array([len(x) for x in sets], np.int64)
+    keys = sets.flatten().to_numpy()
+    order = np.argsort(keys, kind="stable")
+    keys, entries = keys[order], np.repeat(np.arange(len(ids)), lengths)[order]  # inverted lists, each sorted by set
+    a, b = [], []
+    for query in range(queries.num_rows):
+        own = queries["keys"][query].values.to_numpy()
+        n, group, name = (queries[c][query].as_py() for c in ("n", "group", "doc_id"))
+        first, end = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
+        rank = np.argsort(end - first, kind="stable")
+        needed = -(-PERCENT * n // 100)
+        short = rank[:max(len(own) - needed + 1, 0)]
+        found = np.unique(np.concatenate([entries[first[k]:end[k]] for k in short])) if len(short) else np.zeros(0, np.int64)
+        found = found[groups[found] != group]
+        if not len(found):
+            continue
+        common = np.zeros(len(found), np.int64)
+        for k in rank[end[rank] > first[rank]]:  # look the candidates up in every list, long ones included
+            held = entries[first[k]:end[k]]
+            common += held[np.minimum(np.searchsorted(held, found), len(held) - 1)] == found
+        found = found[100 * common >= PERCENT * (n + sizes[found] - common)]
+        for other in found[np.unique(groups[found], return_index=True)[1]]:
+            a.append(name)
+            b.append(int(ids[other]))
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
 def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every document.
 
@@ -152,17 +212,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     grouped = (lists.join(groups, lists["doc_id"] == groups["node"], "left")
                .select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("group")))
     grouped = cut_lineage(grouped)
-    largest = (grouped.groupBy("key", "group").agg(F.count(F.lit(1)).alias("members"))
-               .groupBy("key").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("members", "group"))["group"].alias("main"))
-               .where("groups > 1").select("key", "main"))
-    mixed = grouped.join(largest, "key")
-    outside = mixed.where("group <> main").select(
-        "key", F.col("doc_id").alias("x"), F.col("n").alias("n_x"), F.col("group").alias("group_x"))
-    more = (outside.join(mixed, "key")
-            .where("group <> group_x and (group = main or doc_id > x)")
-            .where(100 * F.least("n", "n_x") >= PERCENT * F.greatest("n", "n_x"))
-            .select(F.least("doc_id", "x").alias("a"), F.greatest("doc_id", "x").alias("b")).distinct())
-    groups = components(links.unionByName(_linked(more, sets)))
+    groups = components(links.unionByName(_search_outsiders(grouped, sets)))
 
     named = copies.join(groups, copies["first"] == groups["node"], "left").select(
         "doc_id", F.coalesce("component", "first").alias("component_id")).distinct()
