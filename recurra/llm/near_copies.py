@@ -147,8 +147,7 @@ def _search_outsiders(lists: DataFrame, sets: DataFrame) -> DataFrame:
                .groupBy("key").agg(F.count(F.lit(1)).alias("groups"), F.max(F.struct("members", "group"))["group"].alias("main"))
                .where("groups > 1").select("key", "main"))
     queries = lists.join(largest, "key").where("group <> main").select("key", "doc_id", F.col("group").alias("own"))
-    routes = (queries.join(held.select("key", "group", "block"), "key").where("group <> own")
-              .select("doc_id", "own", "block").distinct())
+    routes = queries.join(held.select("key", "block").distinct(), "key").select("doc_id", "own", "block").distinct()
     queries = routes.join(sets, "doc_id").select("block", "doc_id", F.col("own").alias("group"), "n", "keys")
     stored = placed.join(sets, "doc_id").select("block", "doc_id", "group", "n", "keys")
     queries = queries.toDF(*queries.columns)  # both sides come from the same sets: new column identities
