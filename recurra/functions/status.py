@@ -16,7 +16,8 @@ STATUS_CODES = {"active": 2, "paused": 1, "cancelled": 0}
 
 def clean_status(col: Column | str) -> Column:
     """Trimmed lower-case status when it is a known word, else null."""
-    s = F.lower(F.trim(F.col(col) if isinstance(col, str) else col))
+    col = F.col(col) if isinstance(col, str) else col
+    s = F.lower(F.regexp_replace(col, r"^[\s\u00a0]+|[\s\u00a0]+$", ""))
     return F.when(s.isin(*KNOWN_STATUSES), s)
 
 

@@ -253,17 +253,20 @@ def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None
 
 def _run_churn_warning(spark: SparkSession, root: str, base: str, as_of: str, n: int,
                        a: int, seed: int) -> dict:
-    done = f"{base}/_run.json"
+    done, started = f"{base}/_run.json", f"{base}/_inputs.json"
+    inputs = [as_of, n, a, seed, VERSION, R.fingerprint(spark, root, ("subscriptions", "usage_months"))]
     finished = _get_json(spark, done)
-    if finished is not None:
+    if finished is not None and finished.get("inputs") == inputs:
         return finished
+    parts = f"{base}/parts/{R.run_key(*inputs)}"
     features = lag_columns(n)
-    if not _exists(spark, f"{base}/split/_SUCCESS"):
+    if _get_json(spark, started) != inputs:
         churn_features(spark, root, as_of, n).write.mode("overwrite").parquet(f"{base}/features")
         table = spark.read.parquet(f"{base}/features")
         labelled = table.where(F.col("label").isNotNull())
         stratified_split(labelled.select("customer", "label"), "customer", "label", seed) \
             .write.mode("overwrite").parquet(f"{base}/split")
+        _put_json(spark, started, inputs)
     table = spark.read.parquet(f"{base}/features")
     labelled = table.where(F.col("label").isNotNull())
     split = spark.read.parquet(f"{base}/split")
@@ -271,10 +274,9 @@ def _run_churn_warning(spark: SparkSession, root: str, base: str, as_of: str, n:
     train = cut_lineage(data.where(F.col("split") == "train"))
     test = data.where(F.col("split") == "test")
 
-    grid = grid_search_rows(train, features, a, 5, seed, f"{base}/parts")
+    grid = grid_search_rows(train, features, a, 5, seed, parts)
     best = {r["model"]: r["param_map"] for r in grid if r["model_rank"] == 1}
-    cv = {r["model"]: r for r in cross_validation_rows(labelled, features, a, best, 20, seed,
-                                                        f"{base}/parts")}
+    cv = {r["model"]: r for r in cross_validation_rows(labelled, features, a, best, 20, seed, parts)}
 
     def final(model: str):
         fitted = CM.chain(features, model, best[model], a).fit(train)
@@ -320,7 +322,7 @@ def _run_churn_warning(spark: SparkSession, root: str, base: str, as_of: str, n:
     for r in grid:
         r.pop("param_map")
     result = {"base": base, "best_model": board[0]["model"], "leaderboard": board,
-              "grid": grid, "as_of": as_of, "n": n, "a": a, "seed": seed}
+              "grid": grid, "as_of": as_of, "n": n, "a": a, "seed": seed, "inputs": inputs}
     _put_json(spark, done, result)
     return result
 

@@ -20,7 +20,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
@@ -36,7 +37,7 @@ def to_csv_frame(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as a folder of UTF-8 CSV files with a header row."""
-    (to_csv_frame(df).write.mode(mode).options(**CSV_OPTIONS)
+    (to_csv_frame(df).write.mode(mode).options(**CSV_OPTIONS).option("emptyValue", '""')
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .csv(path))
 
@@ -46,7 +47,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     text_schema = T.StructType([
         T.StructField(f.name, T.StringType() if _is_nested(f.dataType) else f.dataType,
                       f.nullable) for f in schema.fields])
-    raw = (spark.read.schema(text_schema).options(**CSV_OPTIONS)
+    raw = (spark.read.schema(text_schema).options(**CSV_OPTIONS).option("emptyValue", "")
+           .option("nullValue", "\u0000")  # what an unquoted empty field becomes, unlike a quoted one
            .option("mode", "FAILFAST")
            .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
            .csv(path))

@@ -45,6 +45,18 @@ def get_json(spark: SparkSession, path: str):
     return json.loads(text)
 
 
+def fingerprint(spark: SparkSession, root: str, tables: tuple[str, ...]) -> list[list]:
+    """Name, size and modification time of every file of the tables."""
+    found = []
+    for table in tables:
+        fs, p = _fs_path(spark, f"{root.rstrip('/')}/{table}.parquet")
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            found.append([f"{table}/{f.getPath().getName()}", f.getLen(), f.getModificationTime()])
+    return sorted(found)
+
+
 def run_key(*parts) -> str:
     """A short stable digest of a job's inputs and parameters."""
     norm = [os.path.abspath(p) if isinstance(p, str) and os.path.exists(p) else p for p in parts]

@@ -23,7 +23,7 @@ def test_ranking_metrics_one_class_is_null(spark):
     assert r["roc_auc"] is None and r["negatives"] == 0
 
 
-def holdout_quotas_add_up():
+def test_holdout_quotas_add_up():
     assert holdout_quotas({0: 1022, 1: 563}, 0.2) == {0: 204, 1: 113}
     q = holdout_quotas({0: 3, 1: 3}, 0.2)
     assert sum(q.values()) == 2 and all(v in (0, 1) for v in q.values())
