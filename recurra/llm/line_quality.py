@@ -112,7 +112,9 @@ def keep_good(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: flo
     """The documents that both rules keep, with their own columns."""
     depleted = depleted_texts(docs, max_documents, min_left)
     names = docs.columns
-    kept = measure(docs.withColumn("_same", _same_text())).where(~F.col("base_failed"))
+    # a filter moves below plain columns and would compute the measures anew for every use; it stays above an explode
+    kept = (measure(docs.withColumn("_same", _same_text()))
+            .withColumn("_failed", F.explode(F.array("base_failed"))).where(~F.col("_failed")))
     return kept.join(depleted, kept["_same"] == depleted["same"], "left_anti").select(*names)
 
 
