@@ -1,0 +1,246 @@
+"""Tree ensembles on binned features, small enough to fit many at once in Spark tasks.
+
+Tuning fits hundreds of classifiers on the same few columns.  Each fit gets its
+rows as one group of a Spark job, so the fits of all candidates and folds run
+side by side.  Features are min-max scaled and cut into at most ``BINS`` bins;
+trees then grow level by level, all trees of a forest together, from sums per
+node, feature and bin.
+
+A fitted model is a dictionary of arrays.  Missing feature values fall in the
+highest bin.  Rows must come in a fixed order for equal seeds to give equal models.
+"""
+
+from __future__ import annotations
+
+import io
+
+import numpy as np
+
+BINS = 64
+NODES_AT_ONCE = 2048
+ENTRIES_AT_ONCE = 1_000_000
+
+
+def _purity(weight: np.ndarray, total: np.ndarray, entropy: bool) -> np.ndarray:
+    """Higher for purer nodes; its gain orders splits as Gini impurity and variance do, or entropy."""
+    mean = total / np.maximum(weight, 1e-300)
+    if not entropy:
+        return total * mean
+    log = lambda p: p * np.log(np.maximum(p, 1e-300))
+    return weight * (log(mean) + log(1 - mean))
+
+
+def _best_splits(bins, node, row, weight, target, count, tried, entropy, random_cuts, rng):
+    """Feature (-1: none), highest bin of the left side and gain for each of ``count`` nodes."""
+    if count > NODES_AT_ONCE:
+        order = np.argsort(node, kind="stable")
+        starts = np.arange(0, count, NODES_AT_ONCE)
+        edges = np.searchsorted(node[order], np.append(starts, count))
+        found = [_best_splits(bins, node[o] - s, row[o], weight[o], target[o], min(NODES_AT_ONCE, count - s),
+                              tried, entropy, random_cuts, rng)
+                 for s, o in zip(starts, (order[a:b] for a, b in zip(edges, edges[1:])))]
+        return tuple(np.concatenate(x) for x in zip(*found))
+    width = bins.shape[1]
+    sums = np.empty((2, count, width, BINS))
+    for f in range(width):
+        key = node * BINS + bins[row, f]
+        for side, values in enumerate((weight, target)):
+            sums[side, :, f] = np.bincount(key, values, count * BINS).reshape(count, BINS)
+    left, left_total = np.cumsum(sums, axis=3)
+    all_weight, all_total = left[:, :, -1:], left_total[:, :, -1:]
+    valid = (left > 1e-12 * all_weight) & (all_weight - left > 1e-12 * all_weight)
+    parent = _purity(all_weight, all_total, entropy)
+    gain = _purity(left, left_total, entropy) + _purity(all_weight - left, all_total - left_total, entropy) - parent
+    if random_cuts:
+        chance = np.where(valid, rng.random(valid.shape), -1)
+        valid &= chance == chance.max(axis=2, keepdims=True)
+    if tried < width:  # among the features that can still split the node
+        chance = rng.random((count, width)) + 2 * ~valid.any(axis=2)
+        valid &= (chance <= np.sort(chance, axis=1)[:, tried - 1:tried])[:, :, None]
+    gain = np.where(valid, gain, -np.inf).reshape(count, -1)
+    best = gain.argmax(axis=1)
+    gain = gain[np.arange(count), best]
+    good = gain > 1e-9 * np.abs(parent[:, 0, 0])
+    return np.where(good, best // BINS, -1), best % BINS, np.where(good, gain, 0)
+
+
+def grow(bins, tree, row, weight, target, trees, depth=None, tried=None, entropy=False, random_cuts=False, rng=None):
+    """Grow ``trees`` trees from entries (tree, row, weight, weighted target).
+
+    Returns the trees, the leaf of every entry and the gain per tree and feature.
+    """
+    tried = tried or bins.shape[1]
+    node, entry, leaf = tree.astype(np.int64), np.arange(len(row)), np.zeros(len(row), np.int64)
+    owner, importance, levels = np.arange(trees), np.zeros((trees, bins.shape[1])), []
+    first, count = 0, trees
+    while count:
+        feature, cut, gain = _best_splits(bins, node, row[entry], weight[entry], target[entry], count,
+                                          tried, entropy, random_cuts, rng)
+        if len(levels) == depth:
+            feature = np.full(count, -1)
+        split = feature >= 0
+        rank = np.cumsum(split) - 1
+        value = np.bincount(node, target[entry], count) / np.maximum(np.bincount(node, weight[entry], count), 1e-300)
+        levels.append((feature, cut, np.where(split, first + count + 2 * rank, 0), value))
+        np.add.at(importance, (owner[split], feature[split]), gain[split])
+        leaf[entry] = first + node
+        stay = split[node]
+        entry, node = entry[stay], node[stay]
+        node = 2 * rank[node] + (bins[row[entry], feature[node]] > cut[node])
+        owner = np.repeat(owner[split], 2)
+        first, count = first + count, 2 * int(split.sum())
+    names = ("feature", "cut", "child", "value")
+    return {"roots": np.arange(trees), **dict(zip(names, map(np.concatenate, zip(*levels))))}, leaf, importance
+
+
+def _joined(parts: list[dict]) -> dict:
+    """Several sets of trees as one."""
+    shifts = np.cumsum([0, *(len(p["value"]) for p in parts)])
+    moved = [{**p, "roots": p["roots"] + s, "child": p["child"] + s} for p, s in zip(parts, shifts)]
+    return {name: np.concatenate([p[name] for p in moved]) for name in parts[0]}
+
+
+def forest(bins, label, trees, rng, weights=None, **options):
+    """Trees on bootstrap samples of as many rows as there are, and feature importances."""
+    n = len(label)
+    source = np.arange(n) if weights is None else np.repeat(np.arange(n), weights)
+    at_once = max(1, ENTRIES_AT_ONCE // n)
+    parts, importance = [], []
+    for start in range(0, trees, at_once):
+        size = min(at_once, trees - start)
+        drawn = source[rng.integers(0, len(source), (size, n))] + np.arange(size)[:, None] * n
+        times = np.bincount(drawn.ravel(), minlength=size * n)
+        held = np.flatnonzero(times)
+        weight = times[held].astype(float)
+        found, _, gains = grow(bins, held // n, held % n, weight, weight * label[held % n], size, rng=rng, **options)
+        parts.append(found)
+        importance.append(gains / np.maximum(gains.sum(axis=1, keepdims=True), 1e-300))
+    return _joined(parts), np.concatenate(importance).mean(axis=0)
+
+
+def _boosted(bins, label, loss: str, rate: float, rounds: int = 100, depth: int = 3) -> dict:
+    sign, rows, one = 2.0 * label - 1, np.arange(len(label)), np.ones(len(label))
+    share = np.clip(label.mean(), 1e-6, 1 - 1e-6)
+    start = 0.0 if loss == "exponential" else float(np.log(share / (1 - share)))
+    score, parts = np.full(len(label), start), []
+    for _ in range(rounds):
+        if loss == "exponential":
+            below = np.exp(np.clip(-sign * score, -300, 300))
+            slope = sign * below
+        else:
+            p = 1 / (1 + np.exp(-np.clip(score, -300, 300)))
+            slope, below = label - p, p * (1 - p)
+        tree, leaf, _ = grow(bins, np.zeros_like(rows), rows, one, slope, 1, depth=depth)
+        size = len(tree["value"])
+        tree["value"] = rate * np.bincount(leaf, slope, size) / np.maximum(np.bincount(leaf, below, size), 1e-12)
+        score = score + tree["value"][leaf]
+        parts.append(tree)
+    return {**_joined(parts), "start": start, "steepness": 2.0 if loss == "exponential" else 1.0}
+
+
+def _adaptive(bins, label, variant: str, rate: float, rounds: int = 50) -> dict:
+    sign, rows = 2.0 * label - 1, np.arange(len(label))
+    weight, parts, votes = np.full(len(label), 1 / len(label)), [], 0.0
+    for _ in range(rounds):
+        stump, leaf, _ = grow(bins, np.zeros_like(rows), rows, weight, weight * label, 1, depth=1)
+        if variant == "SAMME":
+            side = np.where(stump["value"] > 0.5, 1.0, -1.0)
+            wrong = side[leaf] != sign
+            error = np.clip(weight[wrong].sum() / weight.sum(), 1e-10, 1)
+            if error >= 0.5 and parts:
+                break
+            vote = rate * max(np.log((1 - error) / error), 1e-10)
+            stump["value"], change, votes = vote * side, vote * wrong, votes + vote
+        else:
+            p = np.clip(stump["value"], 1e-6, 1 - 1e-6)
+            stump["value"] = 0.5 * np.log(p / (1 - p))
+            change, votes = -rate * sign * stump["value"][leaf], votes + 1
+        parts.append(stump)
+        weight = weight * np.exp(change)
+        weight /= weight.sum()
+    return {**_joined(parts), "start": 0.0, "steepness": 2.0 / votes}
+
+
+def _scaled(x: np.ndarray, low: np.ndarray, span: np.ndarray) -> np.ndarray:
+    return np.where(span > 0, (x - low) / np.where(span > 0, span, 1), 0.0)
+
+
+def prepare(x: np.ndarray) -> dict:
+    """Range and bin borders of every column."""
+    known = np.where(np.isnan(x).all(axis=0), 0.0, x)
+    low = np.nanmin(known, axis=0)
+    span = np.nanmax(known, axis=0) - low
+    borders = np.full((x.shape[1], BINS - 1), np.inf)
+    for f, column in enumerate(_scaled(known, low, span).T):
+        column = np.sort(column[~np.isnan(column)])
+        values = np.unique(column)
+        if len(values) > BINS - 1:
+            values = np.unique(column[np.arange(1, BINS) * len(column) // BINS])
+        borders[f, :len(values)] = values
+    return {"low": low, "span": span, "borders": borders}
+
+
+def to_bins(prepared: dict, x: np.ndarray) -> np.ndarray:
+    scaled = _scaled(x, prepared["low"], prepared["span"])
+    return np.stack([np.searchsorted(b, v) for b, v in zip(prepared["borders"], scaled.T)], axis=1)
+
+
+def importances(x: np.ndarray, label: np.ndarray, seed: int, trees: int = 100) -> np.ndarray:
+    """Impurity importance of every column in a random forest; they sum to 1 if any tree splits."""
+    tried = max(1, int(x.shape[1] ** 0.5))
+    return forest(to_bins(prepare(x), x), label, trees, np.random.default_rng(seed), tried=tried)[1]
+
+
+def fit(x: np.ndarray, label: np.ndarray, columns: list[int], model: str, params: dict, seed: int) -> dict:
+    """Fit one classifier of a family on the given columns of ``x``."""
+    rng, label = np.random.default_rng(seed), label.astype(float)
+    prepared = prepare(x[:, columns])
+    bins = to_bins(prepared, x[:, columns])
+    tried, entropy = max(1, int(len(columns) ** 0.5)), params.get("impurity") == "entropy"
+    if model == "random_forest":
+        found = forest(bins, label, params["trees"], rng, tried=tried, entropy=entropy)[0]
+    elif model == "gradient_boosting":
+        found = _boosted(bins, label, params["loss"], params["rate"])
+    elif model == "adaboost":
+        found = _adaptive(bins, label, params["variant"], params["rate"])
+    elif model == "decision_tree":
+        rows = np.arange(len(label))
+        found = grow(bins, np.zeros_like(rows), rows, np.ones(len(rows)), label, 1, entropy=entropy,
+                     random_cuts=params["splitter"] == "random", rng=rng)[0]
+    elif model == "bagging" and params["member"] == "tree":
+        found = forest(bins, label, 10, rng)[0]
+    elif model == "bagging":
+        samples = [np.bincount(rng.integers(0, len(label), len(label)), minlength=len(label)) for _ in range(10)]
+        found = _joined([forest(bins, label, 100, rng, weights, tried=tried)[0] for weights in samples])
+    else:
+        raise ValueError(f"unknown model family {model}")
+    return {**found, **prepared, "columns": np.array(columns)}
+
+
+def probabilities(model: dict, x: np.ndarray) -> np.ndarray:
+    """Probability of class 1 for every row; a row's value doesn't depend on the other rows."""
+    bins = to_bins(model, x[:, model["columns"]])
+    rows, total = np.arange(len(x)), np.zeros(len(x))
+    at_once = max(1, ENTRIES_AT_ONCE // max(len(x), 1))
+    for first in range(0, len(model["roots"]), at_once):
+        roots = model["roots"][first:first + at_once]
+        node = np.repeat(roots[:, None], len(x), axis=1)
+        while (inner := model["feature"][node] >= 0).any():
+            right = bins[rows, model["feature"][node]] > model["cut"][node]
+            node = np.where(inner, model["child"][node] + right, node)
+        for tree in node:
+            total += model["value"][tree]
+    if "steepness" not in model:
+        return total / len(model["roots"])
+    return 1 / (1 + np.exp(-np.clip(model["steepness"] * (model["start"] + total), -700, 700)))
+
+
+def to_bytes(model: dict) -> bytes:
+    out = io.BytesIO()
+    np.savez_compressed(out, **model)
+    return out.getvalue()
+
+
+def from_bytes(data: bytes) -> dict:
+    with np.load(io.BytesIO(data), allow_pickle=False) as found:
+        return {name: found[name] for name in found.files}

@@ -1,32 +1,29 @@
 """The early-warning job: tune, compare, save and apply churn classifiers.
 
-``run_churn_warning`` builds the churn features, splits the labelled
-accounts 80/20 (stratified, seeded), grid-searches 30 candidates over five
-model families with five stratified folds of the training rows, validates
-each family's best candidate with twenty stratified folds over all labelled
-accounts, refits every tuned chain on the training rows, saves it under its
-family name, ranks the families, reloads the best chain from storage and
-scores every account.
-
-Within one fold the assembler, scaler and selector do not depend on the
-candidate, so they are fitted once per fold and their output is persisted;
-the candidates' classifier fits then run concurrently from driver threads.
-Everything the job produces is written under one folder (by default in the
-application's checkpoint folder); a later call with the same inputs and
-parameters reads it back instead of training again, and a stopped run
-resumes from the fits it already finished.
+``run_churn_warning`` builds the churn features, splits the labelled accounts
+80/20 (stratified, seeded), grid-searches the candidates with five stratified
+folds of the training rows, validates each family's best candidate with twenty
+stratified folds of all labelled accounts, refits it on the training rows and
+saves it under its family name.  The top-ranked model is read back from storage
+and scores every account.
+
+Each step is one Spark job in which every (fold, candidate) is a group of its own,
+so all fits run side by side.  A group holds at most ``FIT_ROWS`` labelled
+accounts, a seeded sample where there are more; scoring always covers every account.
+Features are selected anew within each fold.
+
+The results of a step are kept under the job's folder, by parameters and input
+files, so a stopped run resumes and changed tables are never answered from old results.
 """
 
 from __future__ import annotations
 
-import hashlib
-import json
-import os
 import threading
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,6 +31,7 @@ from pyspark.sql import types as T
 from recurra.functions.numeric import two_decimals
 from recurra.operators import churn_models as CM
 from recurra.operators import metrics as M
+from recurra.operators import tree_fits
 from recurra.operators.churn import lag_columns
 from recurra.operators.splits import stratified_folds, stratified_split
 from recurra.session import application_dir, checkpoint_root, cut_lineage
@@ -42,8 +40,9 @@ from recurra.sources.csv_io import read_csv, write_csv
 from recurra.plans.usage_jobs import churn_features
 
 AS_OF = "2025-01-01"
-VERSION = "1"
-PARALLELISM = int(os.environ.get("RECURRA_FIT_THREADS", "8"))
+VERSION = "2"
+FIT_ROWS = 50_000
+ALL_ROWS = -1  # in place of the fold held out: fit on every row
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("customer", T.LongType()), T.StructField("status", T.StringType()),
@@ -69,262 +68,245 @@ CV_COLUMNS = ["model", "test_balanced_accuracy", "train_balanced_accuracy",
               "train_roc_auc", "test_recall", "train_recall"]
 
 
-def _pool(tasks, fn):
-    with ThreadPoolExecutor(max_workers=PARALLELISM) as pool:
-        return list(pool.map(fn, tasks))
+METRICS = ("balanced_accuracy", "average_precision", "roc_auc", "recall")
+_ONE_AT_A_TIME = threading.RLock()
 
 
-def _fit_prefix(train: DataFrame, features: list[str], max_features: int) -> PipelineModel:
-    return Pipeline(stages=CM.prefix_stages(features, max_features)).fit(train)
+# ------------------------------------------------------------------ fits
 
+def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
+    values = column.flatten().to_numpy(zero_copy_only=False).astype(float)
+    return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
-ROWS_PER_PARTITION = 200_000
 
+def _per_fit(rows: DataFrame, fits: list, use: Callable, schema: str) -> DataFrame:
+    """``use(fit, customers, x, label, fold)`` for every fit, each as a group with all ``rows``."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("customer")
+        found = use(fits[table["fit"][0].as_py()], table["customer"].to_numpy(), _matrix(table["x"]),
+                    table["label"].to_numpy(), table["fold"].to_numpy())
+        return pa.table(found)
 
-def _prepared(prefix: PipelineModel, df: DataFrame, rows: int) -> DataFrame:
-    """Scaled and selected rows of one fold, cached for the candidates' fits.
+    each = F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1)))
+    return (rows.withColumn("fit", each).repartition(len(fits), "fit")
+            .groupBy("fit").applyInArrow(run, schema))
 
-    Iterative fits run many small jobs over the same rows, so the rows are
-    packed into as few partitions as their size allows (about 200k rows per
-    partition): a small fold trains in one task, a large one stays parallel.
-    """
-    parts = max(1, -(-rows // ROWS_PER_PARTITION))
-    return (prefix.transform(df).select("customer", CM.binary_label("label"), "selected")
-            .coalesce(parts).persist(StorageLevel.MEMORY_AND_DISK))
 
+def _fit_rows(labelled: DataFrame, features: list[str], folds: int, seed: int) -> DataFrame:
+    """Labelled accounts with their fold and feature array, at most about ``FIT_ROWS``."""
+    sampled = F.pmod(F.xxhash64(F.lit(seed + 1), "customer"), F.lit(max(labelled.count(), 1))) < FIT_ROWS
+    x = F.array(*[F.col(c).cast("double") for c in features])
+    rows = labelled.where(sampled).select("customer", F.col("label").cast("int").alias("label"), x.alias("x"))
+    if folds == 1:
+        return cut_lineage(rows.withColumn("fold", F.lit(0)))
+    return cut_lineage(stratified_folds(rows, "customer", "label", folds, seed))
 
-_get_json = R.get_json
-_put_json = R.put_json
 
+def _selected(rows: DataFrame, held_out: list[int], features: list[str], most: int, seed: int) -> dict[int, list[int]]:
+    """Features kept for each fold held out: at least the mean importance, and among the ``most`` largest."""
+    def rank(out, _, x, label, fold):
+        found = tree_fits.importances(x[fold != out], label[fold != out], seed)
+        return {"fold": [out], "importance": [found.tolist()]}
 
-def _resumable(spark: SparkSession, folder: str | None, key: str, compute):
-    """Result of ``compute()``, kept as ``folder/key.json`` so that a rerun
-    after a stop reuses every finished fit."""
-    if folder is None:
-        return compute()
-    path = f"{folder}/{key}.json"
-    found = _get_json(spark, path)
-    if found is not None:
-        return found
-    value = compute()
-    _put_json(spark, path, value)
-    return value
-
-
-def _fold_metrics(scored: DataFrame) -> dict:
-    """Balanced accuracy, class-1 recall, ROC AUC and average precision."""
-    ba = M.balanced_accuracy(scored).first()
-    rk = M.ranking_metrics(scored.withColumnRenamed("probability", "score")).first()
-    return {"balanced_accuracy": ba["balanced_accuracy"], "recall": ba["recall_1"],
-            "roc_auc": rk["roc_auc"], "average_precision": rk["average_precision"]}
-
-
-def fold_metrics_by_side(scored: DataFrame) -> dict[str, dict]:
-    """``_fold_metrics`` for the 'train' and 'test' rows of one scoring, in
-    one pass per metric (grouped by the ``_side`` column)."""
-    ba = {r["_side"]: r for r in M.balanced_accuracy(scored, by=("_side",)).collect()}
-    rk = {r["_side"]: r for r in M.ranking_metrics(
-        scored.withColumnRenamed("probability", "score"), by=("_side",)).collect()}
-    out = {}
-    for side in ("train", "test"):
-        b, r = ba.get(side), rk.get(side)
-        out[side] = {"balanced_accuracy": b["balanced_accuracy"] if b else None,
-                     "recall": b["recall_1"] if b else None,
-                     "roc_auc": r["roc_auc"] if r else None,
-                     "average_precision": r["average_precision"] if r else None}
-    return out
+    kept = {}
+    for fold, importance in _per_fit(rows, held_out, rank, "fold long, importance array<double>").collect():
+        order = sorted(range(len(features)), key=lambda i: (-importance[i], features[i]))[:most]
+        kept[fold] = [i for i in order if importance[i] >= 1 / len(features)] or order[:1]
+    return kept
 
 
-def grid_search_rows(train: DataFrame, features: list[str], max_features: int,
-                     folds: int = 5, seed: int = 42, parts_dir: str | None = None
-                     ) -> list[dict]:
-    """Mean five-fold balanced accuracy of every candidate on ``train``;
-    finished fits are kept under ``parts_dir`` when given."""
-    spark = train.sparkSession
-    with_folds = cut_lineage(stratified_folds(train, "customer", "label", folds, seed))
-    rows = with_folds.count()
-    prefixes = _pool(range(folds), lambda f: _fit_prefix(
-        with_folds.where(F.col("fold") != f), features, max_features))
-    parts = [(_prepared(p, with_folds.where(F.col("fold") != f), rows),
-              _prepared(p, with_folds.where(F.col("fold") == f), rows // folds + 1))
-             for f, p in enumerate(prefixes)]
-    grid = CM.candidate_grid()
-    tasks = [(c, f) for c in range(len(grid)) for f in range(folds)]
-
-    def run(task):
-        c, f = task
-        model, params = grid[c]
-
-        def compute():
-            fitted = CM.make_classifier(model, params).fit(parts[f][0])
-            scored = CM.scored(fitted, parts[f][1], ["customer", "label"])
-            return M.balanced_accuracy(scored).first()["balanced_accuracy"]
-        return c, _resumable(spark, parts_dir, f"grid_{c}_{f}", compute)
-
-    results = _pool(tasks, run)
-    for a, b in parts:
-        a.unpersist()
-        b.unpersist()
-    rows = []
-    for c, (model, params) in enumerate(grid):
-        scores = [s for cc, s in results if cc == c and s is not None]
-        rows.append({"model": model, "params": CM.params_text(params), "param_map": params,
-                     "mean_balanced_accuracy": sum(scores) / len(scores) if scores else None})
-    for model in CM.FAMILIES:
-        mine = sorted([r for r in rows if r["model"] == model],
+def _fold_scores(rows: DataFrame, features: list[str], most: int, folds: int, seed: int,
+                 candidates: list[tuple[str, dict]]) -> DataFrame:
+    """Every candidate's scores of the rows of each fold, fitted on the other folds.
+
+    Forests that differ only in their number of trees are the first trees of one forest.
+    """
+    kept = _selected(rows, list(range(folds)), features, most, seed)
+    together: dict[str, list[int]] = {}
+    for number, (model, params) in enumerate(candidates):
+        alike = CM.params_text({k: v for k, v in params.items() if k != "trees" or model != "random_forest"})
+        together.setdefault(f"{model} {alike}", []).append(number)
+    fits = [(fold, numbers) for numbers in together.values() for fold in range(folds)]
+
+    def score(fit, _, x, label, fold):
+        out, numbers = fit
+        model, params = max((candidates[i] for i in numbers), key=lambda c: c[1].get("trees", 0))
+        fitted = tree_fits.fit(x[fold != out], label[fold != out], kept[out], model, params, seed)
+        found = [tree_fits.probabilities({**fitted, "roots": fitted["roots"][:candidates[i][1].get("trees")]}, x)
+                 for i in numbers]
+        p, times = np.concatenate(found), len(numbers)
+        return {"candidate": np.repeat(np.array(numbers, np.int32), len(x)), "fold": np.full(len(p), out, np.int32),
+                "side": np.tile(np.where(fold == out, "test", "train"), times).tolist(),
+                "label": np.tile(label, times), "prediction": (p > 0.5).astype(np.int32), "probability": p}
+
+    return _per_fit(rows, fits, score, "candidate int, fold int, side string, label int, prediction int, probability double")
+
+
+def grid_search_rows(train: DataFrame, features: list[str], max_features: int, folds: int = 5, seed: int = 42,
+                     candidates: list[tuple[str, dict]] | None = None) -> list[dict]:
+    """Mean balanced accuracy over the folds of every candidate, ranked within its family."""
+    candidates = candidates or CM.candidate_grid()
+    scored = _fold_scores(_fit_rows(train, features, folds, seed), features, max_features, folds, seed, candidates)
+    means = dict(M.balanced_accuracy(scored.where("side = 'test'"), by=("candidate", "fold"))
+                 .groupBy("candidate").agg(F.avg("balanced_accuracy")).collect())
+    rows = [{"model": model, "params": CM.params_text(params), "param_map": params,
+             "mean_balanced_accuracy": means.get(i)} for i, (model, params) in enumerate(candidates)]
+    for model in {r["model"] for r in rows}:
+        mine = sorted((r for r in rows if r["model"] == model),
                       key=lambda r: (-(r["mean_balanced_accuracy"] or -1.0), r["params"]))
         for i, r in enumerate(mine, start=1):
             r["model_rank"] = i
     return rows
 
 
-def cross_validation_rows(labelled: DataFrame, features: list[str], max_features: int,
-                          best: dict[str, dict], folds: int = 20, seed: int = 42,
-                          parts_dir: str | None = None) -> list[dict]:
-    """Twenty-fold train and test means of four metrics for each family's
-    tuned candidate, fitted on all labelled rows but the held-out fold."""
-    spark = labelled.sparkSession
-    with_folds = cut_lineage(stratified_folds(labelled, "customer", "label", folds, seed))
-    rows = with_folds.count()
-    prefixes = _pool(range(folds), lambda f: _fit_prefix(
-        with_folds.where(F.col("fold") != f), features, max_features))
-    parts = [(_prepared(p, with_folds.where(F.col("fold") != f), rows),
-              _prepared(p, with_folds.where(F.col("fold") == f), rows // folds + 1))
-             for f, p in enumerate(prefixes)]
-    tasks = [(m, f) for m in CM.FAMILIES for f in range(folds)]
-
-    def run(task):
-        model, f = task
-
-        def compute():
-            fitted = CM.make_classifier(model, best[model]).fit(parts[f][0])
-            both = (parts[f][0].withColumn("_side", F.lit("train"))
-                    .unionByName(parts[f][1].withColumn("_side", F.lit("test"))))
-            sides = fold_metrics_by_side(CM.scored(fitted, both, ["customer", "label", "_side"]))
-            return [sides["test"], sides["train"]]
-        tag = hashlib.sha1(CM.dumps(best[model]).encode()).hexdigest()[:10]
-        test, train = _resumable(spark, parts_dir, f"cv_{model}_{f}_{tag}", compute)
-        return model, f, test, train
-
-    results = _pool(tasks, run)
-    for a, b in parts:
-        a.unpersist()
-        b.unpersist()
+def cross_validation_rows(labelled: DataFrame, features: list[str], max_features: int, best: dict[str, dict],
+                          folds: int = 20, seed: int = 42) -> list[dict]:
+    """Train and test means of four metrics over the folds, for each family's tuned candidate."""
+    models, by = sorted(best), ("candidate", "fold", "side")
+    scored = cut_lineage(_fold_scores(_fit_rows(labelled, features, folds, seed), features, max_features, folds, seed,
+                                      [(m, best[m]) for m in models]))
+    classes = M.balanced_accuracy(scored, by=by).withColumnRenamed("recall_1", "recall")
+    ranks = M.ranking_metrics(scored.withColumnRenamed("probability", "score"), by=by)
+    found = {(r["candidate"], r["side"], r["fold"]): r for r in classes.join(ranks, list(by), "left").collect()}
     rows = []
-    for model in CM.FAMILIES:
-        mine = [r for r in results if r[0] == model]
+    for i, model in enumerate(models):
         row = {"model": model, "fold_scores": {}}
-        for side, idx in (("test", 2), ("train", 3)):
-            for metric in ("balanced_accuracy", "average_precision", "roc_auc", "recall"):
-                vals = [r[idx][metric] for r in mine if r[idx][metric] is not None]
-                row[f"{side}_{metric}"] = sum(vals) / len(vals) if vals else None
-                row["fold_scores"][f"{side}_{metric}"] = [
-                    r[idx][metric] for r in sorted(mine, key=lambda r: r[1])]
+        for side in ("test", "train"):
+            for metric in METRICS:
+                values = [found[i, side, f][metric] if (i, side, f) in found else None for f in range(folds)]
+                known = [v for v in values if v is not None]
+                row[f"{side}_{metric}"] = sum(known) / len(known) if known else None
+                row["fold_scores"][f"{side}_{metric}"] = values
         rows.append(row)
     return rows
 
 
-def _store_path(spark: SparkSession, root: str, as_of: str, n: int, a: int, seed: int) -> str:
-    key = json.dumps([os.path.abspath(root), as_of, n, a, seed, VERSION])
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return f"{application_dir(spark)}/recurra-churn-{digest}"
+def fit_models(train: DataFrame, features: list[str], max_features: int, best: dict[str, dict], seed: int = 42
+               ) -> DataFrame:
+    """One fitted model per family: ``model``, names of its ``selected`` features, and the model as ``fitted`` bytes."""
+    rows = _fit_rows(train, features, 1, seed)
+    kept = _selected(rows, [ALL_ROWS], features, max_features, seed)[ALL_ROWS]
+
+    def fit(model, _, x, label, fold):
+        fitted = tree_fits.fit(x, label, kept, model, best[model], seed)
+        return {"model": [model], "selected": [[features[i] for i in kept]], "fitted": [tree_fits.to_bytes(fitted)]}
+
+    return cut_lineage(_per_fit(rows, sorted(best), fit, "model string, selected array<string>, fitted binary"))
+
+
+def score_accounts(table: DataFrame, fitted: bytes, features: list[str], keep: list[str]) -> DataFrame:
+    """``prediction`` (1 when the probability exceeds 0.5) and ``probability`` of leaving for every row."""
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = tree_fits.from_bytes(fitted)
+        for batch in batches:
+            if batch.num_rows:
+                p = tree_fits.probabilities(model, _matrix(batch.column(batch.num_columns - 1)))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array((p > 0.5).astype(np.int32)), pa.array(p)],
+                                                 [*keep, "prediction", "probability"])
 
+    rows = table.select(*keep, F.array(*[F.col(c).cast("double") for c in features]).alias("_x"))
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("prediction", T.IntegerType()),
+                           T.StructField("probability", T.DoubleType())])
+    return rows.mapInArrow(score, schema)
 
-_exists = R.exists
 
+def load_model(spark: SparkSession, path: str) -> bytes:
+    """A saved model, as ``score_accounts`` takes it."""
+    return bytes(spark.read.parquet(path).first()["fitted"])
 
-_RUN_LOCKS: dict[str, threading.Lock] = {}
-_LOCKS_GUARD = threading.Lock()
 
+# ------------------------------------------------------------------ the job
 
-def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None,
-                      as_of: str = AS_OF, n: int = 4, a: int | None = None,
-                      seed: int = 42) -> dict:
-    """Run (or read back) the early-warning job; returns the folder paths and
-    the leaderboard, grid and validation rows.  Concurrent calls for the same
-    folder wait for one another, so the job trains once."""
-    a = n if a is None else a
-    base = (out_dir or _store_path(spark, root, as_of, n, a, seed)).rstrip("/")
-    with _LOCKS_GUARD:
-        lock = _RUN_LOCKS.setdefault(base, threading.Lock())
-    with lock:
-        return _run_churn_warning(spark, root, base, as_of, n, a, seed)
+class _Job:
+    """One set of parameters and input files, with the steps finished so far."""
 
+    def __init__(self, spark: SparkSession, root: str, out_dir: str | None = None, as_of: str = AS_OF, n: int = 4,
+                 a: int | None = None, seed: int = 42, candidates: list[tuple[str, dict]] | None = None) -> None:
+        self.spark, self.n, self.a, self.seed = spark, n, n if a is None else a, seed
+        self.candidates, self.features = candidates or CM.candidate_grid(), lag_columns(n)
+        self.inputs = [as_of, n, self.a, seed, VERSION, [[m, CM.params_text(p)] for m, p in self.candidates],
+                       R.fingerprint(spark, root, ("subscriptions", "usage_months"))]
+        key = R.run_key(root, *self.inputs)
+        self.base = (out_dir or f"{application_dir(spark)}/recurra-churn-{key}").rstrip("/")
+        self.parts = f"{self.base}/parts/{key}"
+        self.step("features", lambda: self._write_features(root, as_of))
+        self.table = spark.read.parquet(f"{self.parts}/features")
 
-def _run_churn_warning(spark: SparkSession, root: str, base: str, as_of: str, n: int,
-                       a: int, seed: int) -> dict:
-    done, started = f"{base}/_run.json", f"{base}/_inputs.json"
-    inputs = [as_of, n, a, seed, VERSION, R.fingerprint(spark, root, ("subscriptions", "usage_months"))]
-    finished = _get_json(spark, done)
-    if finished is not None and finished.get("inputs") == inputs:
+    def step(self, name: str, compute: Callable):
+        """The result of a step, from its file if the step is finished."""
+        found = R.get_json(self.spark, f"{self.parts}/{name}.json")
+        if found is None:
+            found = compute()
+            R.put_json(self.spark, f"{self.parts}/{name}.json", found)
+        return found
+
+    def _write_features(self, root: str, as_of: str) -> bool:
+        table = cut_lineage(churn_features(self.spark, root, as_of, self.n))
+        split = stratified_split(table.where("label is not null").select("customer", "label"), "customer", "label", self.seed)
+        table.join(split.select("customer", "split"), "customer", "left").write.mode("overwrite").parquet(f"{self.parts}/features")
+        return True
+
+    def grid(self) -> list[dict]:
+        return self.step("grid", lambda: grid_search_rows(
+            self.table.where("split = 'train'"), self.features, self.a, 5, self.seed, self.candidates))
+
+    def best(self) -> dict[str, dict]:
+        return {r["model"]: r["param_map"] for r in self.grid() if r["model_rank"] == 1}
+
+    def validation(self) -> list[dict]:
+        return self.step("validation", lambda: cross_validation_rows(
+            self.table.where("label is not null"), self.features, self.a, self.best(), 20, self.seed))
+
+    def models(self) -> DataFrame:
+        return fit_models(self.table.where("split = 'train'"), self.features, self.a, self.best(), self.seed)
+
+
+def run_churn_warning(spark: SparkSession, root: str, out_dir: str | None = None, as_of: str = AS_OF, n: int = 4,
+                      a: int | None = None, seed: int = 42, candidates: list[tuple[str, dict]] | None = None) -> dict:
+    """Run the early-warning job, or read a finished run of the same inputs back.
+
+    ``candidates`` are (family, parameters) pairs to tune instead of the built-in grid.
+    Returns the folder, the name of the best model and the leaderboard rows.
+    """
+    with _ONE_AT_A_TIME:
+        job = _Job(spark, root, out_dir, as_of, n, a, seed, candidates)
+        finished = R.get_json(spark, f"{job.base}/_run.json")
+        if finished is None or finished["inputs"] != job.inputs:
+            finished = _finish(job)
+            R.put_json(spark, f"{job.base}/_run.json", finished)
         return finished
-    parts = f"{base}/parts/{R.run_key(*inputs)}"
-    features = lag_columns(n)
-    if _get_json(spark, started) != inputs:
-        churn_features(spark, root, as_of, n).write.mode("overwrite").parquet(f"{base}/features")
-        table = spark.read.parquet(f"{base}/features")
-        labelled = table.where(F.col("label").isNotNull())
-        stratified_split(labelled.select("customer", "label"), "customer", "label", seed) \
-            .write.mode("overwrite").parquet(f"{base}/split")
-        _put_json(spark, started, inputs)
-    table = spark.read.parquet(f"{base}/features")
-    labelled = table.where(F.col("label").isNotNull())
-    split = spark.read.parquet(f"{base}/split")
-    data = labelled.join(split.select("customer", "split"), "customer")
-    train = cut_lineage(data.where(F.col("split") == "train"))
-    test = data.where(F.col("split") == "test")
-
-    grid = grid_search_rows(train, features, a, 5, seed, parts)
-    best = {r["model"]: r["param_map"] for r in grid if r["model_rank"] == 1}
-    cv = {r["model"]: r for r in cross_validation_rows(labelled, features, a, best, 20, seed, parts)}
-
-    def final(model: str):
-        fitted = CM.chain(features, model, best[model], a).fit(train)
-        path = f"{base}/models/{model}"
-        fitted.write().overwrite().save(path)
-        report = M.class_report(CM.scored(fitted, test, ["customer", "label"])).collect()
-        return model, path, CM.selector_of(fitted).selected_names(), report
-
-    finals = {m: (p, sel, rep) for m, p, sel, rep in _pool(CM.FAMILIES, final)}
-    board = []
-    for model in CM.FAMILIES:
-        path, selected, report = finals[model]
-        by_class = {r["label"]: r for r in report}
-        row = {"model": model, "best_params": {k: str(v) for k, v in best[model].items()},
-               **{k: cv[model][k] for k in CV_COLUMNS[1:]},
-               "fold_scores": cv[model]["fold_scores"],
-               "holdout_accuracy": by_class[0]["accuracy"] if report else None,
+
+
+def _rounded(value: float | None) -> float:
+    return -1.0 if value is None else round(value, 2)
+
+
+def _finish(job: _Job) -> dict:
+    """Validate, save, rank and apply the tuned models, and write the job's tables."""
+    spark, best, board = job.spark, job.best(), []
+    validation = {r["model"]: r for r in job.validation()}
+    models = job.models()
+    for model, selected in models.select("model", "selected").collect():
+        path = f"{job.base}/models/{model}"
+        models.where(F.col("model") == model).coalesce(1).write.mode("overwrite").parquet(path)
+        held_out = score_accounts(job.table.where("split = 'test'"), load_model(spark, path), job.features, ["label"])
+        row = {**validation[model], "best_params": {k: str(v) for k, v in best[model].items()},
                "selected_features": selected, "model_path": path}
-        for c in (0, 1):
-            r = by_class.get(c)
-            row[f"precision_{c}"] = r["precision_score"] if r else None
-            row[f"recall_{c}"] = r["recall_score"] if r else None
-            row[f"f1_{c}"] = r["f1_score"] if r else None
+        for r in M.class_report(held_out).collect():
+            row["holdout_accuracy"] = r["accuracy"]
+            row |= {f"{name}_{r['label']}": r[f"{name}_score"] for name in ("precision", "recall", "f1")}
         board.append(row)
-
-    def order(r):
-        rec, auc = r["test_recall"], r["test_roc_auc"]
-        return (-(round(rec, 2) if rec is not None else -1),
-                -(round(auc, 2) if auc is not None else -1), r["model"])
-
-    board.sort(key=order)
-    for i, r in enumerate(board, start=1):
-        r["rank"] = i
-    best_path = board[0]["model_path"]
-    loaded = PipelineModel.load(best_path)
-    scored = CM.scored(loaded, table.join(split.select("customer", "split"), "customer", "left"),
-                       ["customer", "status", "label", "split"])
-    scored = scored.select(*[F.col(f.name).cast(f.dataType) for f in SCORED_SCHEMA.fields])
-    write_csv(scored, f"{base}/scored")
+    board.sort(key=lambda r: (-_rounded(r["test_recall"]), -_rounded(r["test_roc_auc"]), r["model"]))
+    board = [{**r, "rank": i} for i, r in enumerate(board, start=1)]
+    scored = score_accounts(job.table, load_model(spark, board[0]["model_path"]), job.features,
+                            ["customer", "status", "label", "split"])
+    write_csv(scored.select(*[F.col(f.name).cast(f.dataType) for f in SCORED_SCHEMA.fields]), f"{job.base}/scored")
     frame = leaderboard_frame(spark, board)
-    write_csv(frame, f"{base}/leaderboard")
-    write_csv(display_leaderboard(frame), f"{base}/leaderboard_display")
-    for r in grid:
-        r.pop("param_map")
-    result = {"base": base, "best_model": board[0]["model"], "leaderboard": board,
-              "grid": grid, "as_of": as_of, "n": n, "a": a, "seed": seed, "inputs": inputs}
-    _put_json(spark, done, result)
-    return result
+    write_csv(frame, f"{job.base}/leaderboard")
+    write_csv(display_leaderboard(frame), f"{job.base}/leaderboard_display")
+    return {"base": job.base, "features": f"{job.parts}/features", "best_model": board[0]["model"],
+            "leaderboard": board, "inputs": job.inputs}
 
 
 def display_leaderboard(frame: DataFrame) -> DataFrame:
@@ -390,7 +372,7 @@ def feature_selection(spark: SparkSession, root: str, a: int = 4) -> DataFrame:
     checkpoint_root(spark)
     train, _ = _train_test(spark, root)
     features = lag_columns(4)
-    prefix = _fit_prefix(train, features, a)
+    prefix = Pipeline(stages=CM.prefix_stages(features, a)).fit(train)
     sel = CM.selector_of(prefix)
     names = sel.getOrDefault(sel.featureNames)
     imp = sel.getOrDefault(sel.importances)
@@ -401,105 +383,85 @@ def feature_selection(spark: SparkSession, root: str, a: int = 4) -> DataFrame:
 
 def grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Mean five-fold balanced accuracy of the 30 candidates."""
-    run = run_churn_warning(spark, root)
-    return spark.createDataFrame([(r["model"], r["params"], r["mean_balanced_accuracy"],
-                                   r["model_rank"]) for r in run["grid"]], GRID_SCHEMA)
+    with _ONE_AT_A_TIME:
+        grid = _Job(spark, root).grid()
+    return spark.createDataFrame([(r["model"], r["params"], r["mean_balanced_accuracy"], r["model_rank"])
+                                  for r in grid], GRID_SCHEMA)
 
 
 def cross_validation(spark: SparkSession, root: str) -> DataFrame:
     """Twenty-fold train and test means of four metrics per tuned family."""
-    run = run_churn_warning(spark, root)
+    with _ONE_AT_A_TIME:
+        rows = _Job(spark, root).validation()
     schema = "model string, " + ", ".join(f"{c} double" for c in CV_COLUMNS[1:])
-    return spark.createDataFrame([tuple(r[c] for c in CV_COLUMNS) for r in run["leaderboard"]],
-                                 schema)
+    return spark.createDataFrame([tuple(r[c] for c in CV_COLUMNS) for r in rows], schema)
 
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """One ranked row per tuned family, as written by the job."""
-    run = run_churn_warning(spark, root)
-    return read_csv(spark, f"{run['base']}/leaderboard", LEADERBOARD_SCHEMA)
+    return read_csv(spark, f"{run_churn_warning(spark, root)['base']}/leaderboard", LEADERBOARD_SCHEMA)
 
 
 def churn_warning_run(spark: SparkSession, root: str) -> DataFrame:
     """Every account scored by the best model, as written by the job."""
+    return read_csv(spark, f"{run_churn_warning(spark, root)['base']}/scored", SCORED_SCHEMA)
+
+
+def early_warning_scores(spark: SparkSession, root: str, model_name: str | None = None) -> DataFrame:
+    """Score every account with a saved model: the top-ranked one, or the family named by ``model_name``."""
     run = run_churn_warning(spark, root)
-    return read_csv(spark, f"{run['base']}/scored", SCORED_SCHEMA)
+    paths = {r["model"]: r["model_path"] for r in run["leaderboard"]}
+    fitted = load_model(spark, paths[model_name or run["best_model"]])
+    return score_accounts(churn_features(spark, root), fitted, lag_columns(4), ["customer"])
 
 
-def early_warning_scores(spark: SparkSession, root: str, model_name: str | None = None
-                         ) -> DataFrame:
-    """Score every account with a saved chain of the job: the top-ranked one,
-    or the family named by ``model_name``."""
+def churn_driver_values(spark: SparkSession, root: str) -> DataFrame:
+    """Every scored account with its value of each feature that the best model uses."""
     run = run_churn_warning(spark, root)
-    chosen = model_name or run["best_model"]
-    if chosen not in CM.FAMILIES:
-        raise ValueError(f"unknown model family {chosen}")
-    model = PipelineModel.load(f"{run['base']}/models/{chosen}")
-    return CM.scored(model, churn_features(spark, root), ["customer"]).select(
-        "customer", "prediction", "probability")
+    names = run["leaderboard"][0]["selected_features"]
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in names]))
+    table = spark.read.parquet(run["features"]).select("customer", values.alias("v"))
+    scored = read_csv(spark, f"{run['base']}/scored", SCORED_SCHEMA)
+    return scored.join(table, "customer").select("customer", "status", "v.feature", "v.value", "prediction", "probability")
 
 
 def at_risk_list(spark: SparkSession, root: str) -> DataFrame:
-    """Accounts the best model predicts will leave, read back from the
-    scored table, whatever their current status."""
+    """Accounts the best model predicts will leave, whatever their status, with the features it uses."""
     run = run_churn_warning(spark, root)
+    table = spark.read.parquet(run["features"]).select("customer", *run["leaderboard"][0]["selected_features"])
     scored = read_csv(spark, f"{run['base']}/scored", SCORED_SCHEMA)
-    return scored.where(F.col("prediction") == 1).select(
-        "customer", "status", "label", "split", "probability")
+    return scored.where("prediction = 1").drop("prediction").join(table, "customer")
 
 
 def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Features used by the top-ranked model, one row per feature."""
-    run = run_churn_warning(spark, root)
-    top = run["leaderboard"][0]
-    board = read_csv(spark, f"{run['base']}/leaderboard", LEADERBOARD_SCHEMA)
-    return (board.where(F.col("rank") == 1)
+    return (model_leaderboard(spark, root).where("rank = 1")
             .select("model", F.posexplode("selected_features").alias("position", "feature"))
-            .withColumn("position", F.col("position") + 1)
-            .where(F.lit(top["model"]) == F.col("model")))
+            .withColumn("position", F.col("position") + 1))
 
 
 def model_save_reload(spark: SparkSession, root: str) -> DataFrame:
-    """Fit each family's tuned chain on the training rows, save it, load it
-    in a new session and compare the two scorings on every account."""
-    run = run_churn_warning(spark, root)
-    features = lag_columns(4)
-    table = cut_lineage(churn_features(spark, root))
-    train, _ = _train_test(spark, root)
-    best = {r["model"]: dict(r["best_params"]) for r in run["leaderboard"]}
-    parsed = {m: {k: _parse(v) for k, v in p.items()} for m, p in best.items()}
-    other = spark.newSession()
-
-    def save(model: str):
-        fitted = CM.chain(features, model, parsed[model], 4).fit(train)
-        path = f"{run['base']}/reload/{model}"
-        fitted.write().overwrite().save(path)
-        return model, fitted, path
-
-    out = None
-    for model, fitted, path in _pool(CM.FAMILIES, save):
-        before = CM.scored(fitted, table, ["customer"])
-        loaded = PipelineModel.load(path)
-        after = CM.scored(loaded, other.read.parquet(f"{run['base']}/features"), ["customer"])
-        both = (before.select("customer", F.col("prediction").alias("prediction_saved"),
-                              F.col("probability").alias("probability_saved"))
-                .join(after.select("customer", F.col("prediction").alias("prediction_loaded"),
-                                   F.col("probability").alias("probability_loaded")), "customer")
-                .select(F.lit(model).alias("model"), "customer", "prediction_saved",
-                        "prediction_loaded", "probability_saved", "probability_loaded"))
-        out = both if out is None else out.unionByName(both)
+    """Score every account with each tuned model before saving it and after loading it in a new session."""
+    with _ONE_AT_A_TIME:
+        job = _Job(spark, root)
+        models, other, out = job.models(), spark.newSession(), None
+        for model in sorted(job.best()):
+            one, path = models.where(F.col("model") == model), f"{job.parts}/reload/{model}"
+            one.write.mode("overwrite").parquet(path)
+            saved = score_accounts(job.table, bytes(one.first()["fitted"]), job.features, ["customer"])
+            loaded = score_accounts(job.table, load_model(other, path), job.features, ["customer"])
+            both = saved.toDF("customer", "prediction_saved", "probability_saved").join(
+                loaded.toDF("customer", "prediction_loaded", "probability_loaded"), "customer")
+            both = both.select(F.lit(model).alias("model"), "customer", "prediction_saved", "prediction_loaded",
+                               "probability_saved", "probability_loaded")
+            out = both if out is None else out.unionByName(both)
     return out
 
 
 def scored_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
-    """The scored accounts as read back from their CSV folder."""
-    return churn_warning_run(spark, root)
-
-
-def _parse(v: str):
-    for conv in (int, float):
-        try:
-            return conv(v)
-        except ValueError:
-            pass
-    return v
+    """The scored accounts as read back from CSV, once the leaderboard has come back unchanged too."""
+    run = run_churn_warning(spark, root)
+    written = leaderboard_frame(spark, run["leaderboard"]).orderBy("rank").collect()
+    if read_csv(spark, f"{run['base']}/leaderboard", LEADERBOARD_SCHEMA).orderBy("rank").collect() != written:
+        raise ValueError("the leaderboard read back differs from the one written")
+    return read_csv(spark, f"{run['base']}/scored", SCORED_SCHEMA)
