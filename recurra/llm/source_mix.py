@@ -67,9 +67,9 @@ def with_groups(docs: DataFrame, anchors: list[str]) -> DataFrame:
             .drop("_words"))
 
 
-def _factor(values: dict[str, float], column: str) -> Column:
+def _factor(values: dict[str, float], key: Column) -> Column:
     pairs = [F.lit(x) for item in values.items() for x in item]
-    return F.element_at(F.create_map(*pairs), F.col(column))
+    return F.element_at(F.create_map(*pairs), key)
 
 
 def _targets(sums: dict[str, float], evenness: float) -> dict[str, float]:
@@ -107,10 +107,10 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, tolerance: float = TOLERA
     a, b = dict.fromkeys(langs, 1.0), dict.fromkeys(topics, 1.0)
 
     def fitted() -> DataFrame:
-        rows = sources.select("_source", "target", F.explode("parts").alias("p")).select("_source", "target", "p.*")
-        mass = F.col("tokens") * _factor(a, "_lang") * _factor(b, "_topic")
-        sums = rows.groupBy("_source").agg(F.first("target").alias("target"), F.sum(mass).alias("mass"))
-        return rows.drop("target").join(sums, "_source").withColumn("factor", F.col("target") / F.col("mass"))
+        mass = F.aggregate("parts", F.lit(0.0), lambda sum_, p: sum_ + (
+            p["tokens"] * _factor(a, p["_lang"]) * _factor(b, p["_topic"])))
+        return (sources.withColumn("factor", F.col("target") / mass)
+                .select("_source", "factor", F.explode("parts").alias("p")).select("_source", "factor", "p.*"))
 
     change = 1.0
     while change > tolerance:
@@ -122,7 +122,7 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, tolerance: float = TOLERA
         new_a, new_b = {k: v / level for k, v in new_a.items()}, {k: v * level for k, v in new_b.items()}
         change = max(abs(new[k] / old[k] - 1) for new, old in ((new_a, a), (new_b, b)) for k in new)
         a, b = new_a, new_b
-    weight = F.col("factor") * _factor(a, "_lang") * _factor(b, "_topic") * F.lit(total)
+    weight = F.col("factor") * _factor(a, F.col("_lang")) * _factor(b, F.col("_topic")) * F.lit(total)
     return fitted().select("_source", "_lang", "_topic", "tokens", weight.alias("weight"))
 
 
