@@ -81,8 +81,9 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, tolerance: float = TOLERA
     """Fit the weights of (``_source``, ``_lang``, ``_topic``, ``tokens``) cells.
 
     Each sweep fits the sources in place, from the other factors, and sums
-    what they then give every language and topic.  It ends when a sweep no
-    longer changes a factor by more than ``tolerance``.  Cells come back with
+    what they then give every language and topic; these few sums are fitted in
+    turn until they are stable.  It ends when a sweep no longer changes a
+    factor by more than ``tolerance``.  Cells come back with
     ``weight``, 1 on average over tokens.
     """
     cells = cells.where("tokens > 0")
@@ -116,8 +117,12 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, tolerance: float = TOLERA
     while change > tolerance:
         sums = {(r["_lang"], r["_topic"]): r["mass"] for r in fitted().groupBy("_lang", "_topic").agg(
             F.sum(F.col("tokens") * F.col("factor")).alias("mass")).collect()}
-        new_a = {k: t / sum(m * b[y] for (x, y), m in sums.items() if x == k) for k, t in lang_target.items()}
-        new_b = {k: t / sum(m * new_a[x] for (x, y), m in sums.items() if y == k) for k, t in topic_target.items()}
+        new_a, new_b, inner = a, b, 1.0
+        while inner > tolerance / 10:
+            last = new_a
+            new_a = {k: t / sum(m * new_b[y] for (x, y), m in sums.items() if x == k) for k, t in lang_target.items()}
+            new_b = {k: t / sum(m * new_a[x] for (x, y), m in sums.items() if y == k) for k, t in topic_target.items()}
+            inner = max(abs(new_a[k] / last[k] - 1) for k in new_a)
         level = new_a[max(langs, key=langs.get)]  # factors are fixed up to a constant
         new_a, new_b = {k: v / level for k, v in new_a.items()}, {k: v * level for k, v in new_b.items()}
         change = max(abs(new[k] / old[k] - 1) for new, old in ((new_a, a), (new_b, b)) for k in new)
