@@ -8,7 +8,9 @@ stripes.
 
 Encoding goes through the tokenizers library.  A byte-level vocabulary never
 joins characters across a space that follows a word, so a text is encoded in
-pieces cut at its spaces, and every task remembers the pieces it has met.
+pieces cut at its spaces, and every task remembers the pieces it has met.  A
+text that names an added token, such as an end mark, is encoded whole, as the
+library finds those tokens before it cuts anything.
 
 A null or empty text has the end id alone.  Documents with equal ids lie next
 to each other, in any order.  Other columns are not written.
@@ -52,18 +54,18 @@ class _Pieces(dict):
 
 
 class Encoder:
-    """Encodes texts as the tokenizer file would, without its special tokens."""
+    """Encodes texts as the tokenizer file does when it is told to add no special tokens."""
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.whole = ["  ", *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.first, self.rest = _Pieces(self.tokenizer, ""), _Pieces(self.tokenizer, " ")
 
     def __call__(self, text: str) -> bytes:
         """Little-endian 32-bit ids of a text."""
-        if "  " in text:  # a run of spaces is split by what follows it: encode it whole
+        if any(part in text for part in self.whole):  # a run of spaces is split by what follows it
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
         head, *tail = text.split(" ")
         return self.first[head] + b"".join(map(self.rest.__getitem__, tail)) if text else b""

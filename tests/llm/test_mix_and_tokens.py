@@ -36,7 +36,8 @@ def test_token_files_round_trip(spark):
 
     docs, texts = made_up_documents(spark)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER))
-    odd = {9001: "a   b\n  c \n\n d  e\t f ", 9002: "it's we'll 12 34 -- ...\n", 9003: " lead", 9004: "x 　 y 🙂"}
+    odd = {9001: "a   b\n  c \n\n d  e\t f ", 9002: "it's we'll 12 34 -- ...\n", 9003: " lead", 9004: "x 　 y 🙂",
+           9005: "see <|endoftext|> here", 9006: "<|endoftext|>", 9007: "a<|endoftext|><|endoftext|>b c"}  # made up for the test
     docs = docs.unionByName(spark.createDataFrame(list(odd.items()), "doc_id long, text string"), allowMissingColumns=True)
     rows = sorted(token_files.write_and_digest(docs).collect())
     start = 0
