@@ -15,7 +15,7 @@ from recurra.session import work_dir
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are short, repetitive or made of their host's standing lines."""
+    """Take out lines that recur in a host; drop documents that are short, repetitive or made of such lines."""
     return line_quality.keep_good(docs)
 
 

@@ -6,10 +6,11 @@ eight-word passages that the document repeats.  The line rule normalises every
 line (letters only, lower case), hashes it together with the document's host
 and counts in how many distinct documents of the host it stands; exact copies
 are one document.  A line in more than ``max_documents`` of them is taken out
-of all but the first, and a document that keeps less than ``min_left`` of its
-letters is depleted and rejected.
+of the text of all but the first, and a document that keeps less than
+``min_left`` of its letters is depleted and rejected.  The measures and the base
+rule are about the text as it came.
 
-A null text counts as empty: all measures 0, base rule failed.  A null source
+A null text counts as empty: all measures 0, base rule failed; it stays null.  A null source
 is a host of its own.  Lines without a letter are never counted.  Repeated
 rows are measured each by itself.  The input's other columns are kept by
 ``keep_good`` and ignored by ``judge``.
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.tables import read_table
+from recurra.session import work_dir
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -81,44 +83,81 @@ def _same_text() -> Column:
     return F.xxhash64(F.coalesce("source", F.lit("")), F.coalesce("text", F.lit("")))
 
 
-def depleted_texts(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """Hashes of the texts that lose too much to lines that recur in their host."""
+def _letters_of_lines() -> Column:
+    """The letters of every line of the text, in lower case with single spaces between words."""
     plain = F.lower(F.regexp_replace("text", r"[^\p{L}\n]+", " "))
-    lines = F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
-    lines = F.transform(F.filter(lines, lambda line: line != ""), lambda line: F.struct(
-        F.xxhash64(F.coalesce("source", F.lit("")), line).alias("line"), F.length(line).alias("letters")))
+    return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
+
+
+def _line_hash(letters: Column) -> Column:
+    return F.xxhash64(F.coalesce("source", F.lit("")), letters)
+
+
+def recurring_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+    """The lines to take out of each text that has any, and whether that depletes it.
+
+    One row per distinct text: its hash ``same``, hashes of ``lines`` and ``depleted``.
+    They are stored first: where they are few, Spark then knows it and joins them
+    without moving the documents.
+    """
+    lines = F.transform(F.filter(_letters_of_lines(), lambda line: line != ""), lambda line: F.struct(
+        _line_hash(line).alias("line"), F.length(line).alias("letters")))
     held = (docs.select("doc_id", _same_text().alias("same"), F.explode(lines).alias("_line"))
             .groupBy(F.col("_line.line").alias("line"), "same")
             .agg(F.sum("_line.letters").alias("letters"), F.min("doc_id").alias("first")))
     frequent = (held.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keeper"))
                 .where(F.col("documents") > max_documents).select("line", "keeper"))
-    lost = F.when(F.col("keeper") < F.col("first"), F.col("letters")).otherwise(0)
-    return (held.join(frequent, "line", "left").groupBy("same")
-            .agg(F.sum("letters").alias("letters"), F.sum(lost).alias("lost"))
-            .where(F.col("letters") - F.col("lost") < min_left * F.col("letters"))
-            .select("same"))
+    taken = F.col("keeper") < F.col("first")
+    found = (held.join(frequent, "line", "left").groupBy("same")
+             .agg(F.sum("letters").alias("letters"), F.sum(F.when(taken, F.col("letters")).otherwise(0)).alias("lost"),
+                  F.collect_list(F.when(taken, F.col("line"))).alias("lines"))
+             .where(F.size("lines") > 0)
+             .select("same", "lines", (F.col("letters") - F.col("lost") < min_left * F.col("letters")).alias("depleted")))
+    path = f"{work_dir(docs.sparkSession, 'lines')}/recurring"
+    found.write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _without_lines(lines: Column) -> Column:
+    """The text without the lines whose hashes are given; a null list leaves it as it is."""
+    pairs = F.arrays_zip(F.split("text", "\n").alias("line"), _letters_of_lines().alias("letters"))
+    left = F.filter(pairs, lambda pair: ~F.array_contains(lines, _line_hash(pair["letters"])))
+    return F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda pair: pair["line"]), "\n"))
 
 
 def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """Measures and verdict of every document: ``kept`` is false if either rule rejects it."""
-    depleted = depleted_texts(docs, max_documents, min_left).withColumn("depleted", F.lit(True))
-    out = measure(docs.select("doc_id", "source", "text").withColumn("same", _same_text())).drop("text", "source")
-    return (out.join(depleted, "same", "left").drop("same")
+    """Measures and verdict of every document, and its ``text`` without recurring lines.
+
+    ``kept`` is false if either rule rejects the document.
+    """
+    recurring = recurring_lines(docs, max_documents, min_left)
+    out = measure(docs.select("doc_id", "source", "text").withColumn("same", _same_text()))
+    return (out.join(recurring, "same", "left")
+            .withColumn("text", _without_lines(F.col("lines"))).drop("same", "source", "lines")
             .withColumn("depleted", F.coalesce("depleted", F.lit(False)))
             .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted")))
 
 
 def keep_good(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
-    """The documents that both rules keep, with their own columns."""
-    depleted = depleted_texts(docs, max_documents, min_left)
-    names = docs.columns
+    """The documents that both rules keep, without recurring lines and with their own columns.
+
+    A column ``n_chars`` is the length of the text that is left.
+    """
+    recurring = recurring_lines(docs, max_documents, min_left).select(
+        F.col("same").alias("_same"), F.col("lines").alias("_lines_out"), F.col("depleted").alias("_depleted"))
     # a filter moves below plain columns and would compute the measures anew for every use; it stays above an explode
     kept = (measure(docs.withColumn("_same", _same_text()))
             .withColumn("_failed", F.explode(F.array("base_failed"))).where(~F.col("_failed")))
-    return kept.join(depleted, kept["_same"] == depleted["same"], "left_anti").select(*names)
+    out = (kept.join(recurring, "_same", "left").where(~F.coalesce("_depleted", F.lit(False)))
+           .withColumn("text", _without_lines(F.col("_lines_out"))))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        out = out.withColumn("n_chars", F.when(F.col("_lines_out").isNull(), F.col("n_chars")).otherwise(length))
+    return out.select(*docs.columns)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measures and quality verdict of every document."""
+    """Measures, quality verdict and text without recurring lines of every document."""
     return judge(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "depleted")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "depleted",
+        "text")

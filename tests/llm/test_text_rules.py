@@ -46,6 +46,19 @@ def test_recurring_lines_deplete_all_but_the_first_document(spark):
     assert kept.columns == docs.columns and {r[0] for r in kept.collect()} == {0, 20, 21}
 
 
+def test_recurring_lines_leave_the_text_of_all_but_the_first_document(spark):
+    own = lambda i: " ".join(f"{chr(97 + i)}{chr(97 + k)}" for k in range(25))
+    rows = [(i, f"Top {i}\n{own(i)}\n\n  top, 7!\nlast {own(i + 10)}", None, "s", 999, None, None) for i in range(8)]
+    rows += [(20, "Top 1\n" + own(9), None, "other", 999, None, None), (21, None, None, "s", None, None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    texts = {i: text for i, text, *_ in rows}
+    texts |= {i: f"{own(i)}\n\nlast {own(i + 10)}" for i in range(1, 8)}
+    assert {r["doc_id"]: r["text"] for r in line_quality.judge(docs, max_documents=5).collect()} == texts
+    kept = {r["doc_id"]: r for r in line_quality.keep_good(docs, max_documents=5).collect()}
+    assert {i: r["text"] for i, r in kept.items()} == {i: t for i, t in texts.items() if t}
+    assert {i: r["n_chars"] for i, r in kept.items()} == {i: len(t) if 0 < i < 8 else 999 for i, t in texts.items() if t}
+
+
 def test_phrase_search_equals_a_plain_scan(spark):
     docs, texts = made_up_documents(spark)
     tokens = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
