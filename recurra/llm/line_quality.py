@@ -5,10 +5,12 @@ Two verdicts decide whether a document stays.  The base rule wants at least
 eight-word passages that the document repeats.  The line rule normalises every
 line (letters only, lower case), hashes it together with the document's host
 and counts in how many distinct documents of the host it stands; exact copies
-are one document.  A line in more than ``max_documents`` of them is taken out
-of the text of all but the first, and a document that keeps less than
-``min_left`` of its letters is depleted and rejected.  The measures and the base
-rule are about the text as it came.
+are one document.  A line recurs if it stands in more than ``max_share`` of the
+host's distinct documents, so that a host's growth doesn't change the verdict,
+and in more than ``max_documents``, so that a few documents are no pattern.  It
+is taken out of the text of all but the first, and a document that keeps less
+than ``min_left`` of its letters is depleted and rejected.  The measures and the
+base rule are about the text as it came.
 
 A null text counts as empty: all measures 0, base rule failed; it stays null.  A null source
 is a host of its own.  Lines without a letter are never counted.  Repeated
@@ -27,7 +29,8 @@ from recurra.session import work_dir
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WORDS = 8
-MAX_DOCUMENTS = 200
+MAX_DOCUMENTS = 5
+MAX_SHARE = 0.05
 MIN_LEFT = 0.3
 
 _SPACE = r"[ \x09-\x0D]"
@@ -89,11 +92,16 @@ def _letters_of_lines() -> Column:
     return F.transform(F.split(plain, "\n"), lambda line: F.trim(line))
 
 
+def _host() -> Column:
+    return F.xxhash64(F.coalesce("source", F.lit("")))
+
+
 def _line_hash(letters: Column) -> Column:
     return F.xxhash64(F.coalesce("source", F.lit("")), letters)
 
 
-def recurring_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def recurring_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT,
+                    max_share: float = MAX_SHARE) -> DataFrame:
     """The lines to take out of each text that has any, and whether that depletes it.
 
     One row per distinct text: its hash ``same``, hashes of ``lines`` and ``depleted``.
@@ -102,11 +110,15 @@ def recurring_lines(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_lef
     """
     lines = F.transform(F.filter(_letters_of_lines(), lambda line: line != ""), lambda line: F.struct(
         _line_hash(line).alias("line"), F.length(line).alias("letters")))
-    held = (docs.select("doc_id", _same_text().alias("same"), F.explode(lines).alias("_line"))
+    held = (docs.select("doc_id", _host().alias("host"), _same_text().alias("same"), F.explode(lines).alias("_line"))
             .groupBy(F.col("_line.line").alias("line"), "same")
-            .agg(F.sum("_line.letters").alias("letters"), F.min("doc_id").alias("first")))
-    frequent = (held.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keeper"))
-                .where(F.col("documents") > max_documents).select("line", "keeper"))
+            .agg(F.sum("_line.letters").alias("letters"), F.min("doc_id").alias("first"), F.min("host").alias("host")))
+    hosts = (docs.select(_host().alias("host"), _same_text().alias("same")).distinct()
+             .groupBy("host").agg(F.count(F.lit(1)).alias("of_host")))
+    frequent = (held.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.min("first").alias("keeper"),
+                                         F.min("host").alias("host"))
+                .where(F.col("documents") > max_documents).join(hosts, "host")
+                .where(F.col("documents") > max_share * F.col("of_host")).select("line", "keeper"))
     taken = F.col("keeper") < F.col("first")
     found = (held.join(frequent, "line", "left").groupBy("same")
              .agg(F.sum("letters").alias("letters"), F.sum(F.when(taken, F.col("letters")).otherwise(0)).alias("lost"),
@@ -125,12 +137,13 @@ def _without_lines(lines: Column) -> Column:
     return F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda pair: pair["line"]), "\n"))
 
 
-def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT,
+          max_share: float = MAX_SHARE) -> DataFrame:
     """Measures and verdict of every document, and its ``text`` without recurring lines.
 
     ``kept`` is false if either rule rejects the document.
     """
-    recurring = recurring_lines(docs, max_documents, min_left)
+    recurring = recurring_lines(docs, max_documents, min_left, max_share)
     out = measure(docs.select("doc_id", "source", "text").withColumn("same", _same_text()))
     return (out.join(recurring, "same", "left")
             .withColumn("text", _without_lines(F.col("lines"))).drop("same", "source", "lines")
@@ -138,12 +151,13 @@ def judge(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float =
             .withColumn("kept", ~F.col("base_failed") & ~F.col("depleted")))
 
 
-def keep_good(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT) -> DataFrame:
+def keep_good(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: float = MIN_LEFT,
+              max_share: float = MAX_SHARE) -> DataFrame:
     """The documents that both rules keep, without recurring lines and with their own columns.
 
     A column ``n_chars`` is the length of the text that is left.
     """
-    recurring = recurring_lines(docs, max_documents, min_left).select(
+    recurring = recurring_lines(docs, max_documents, min_left, max_share).select(
         F.col("same").alias("_same"), F.col("lines").alias("_lines_out"), F.col("depleted").alias("_depleted"))
     # a filter moves below plain columns and would compute the measures anew for every use; it stays above an explode
     kept = (measure(docs.withColumn("_same", _same_text()))

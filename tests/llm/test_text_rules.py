@@ -59,6 +59,17 @@ def test_recurring_lines_leave_the_text_of_all_but_the_first_document(spark):
     assert {i: r["n_chars"] for i, r in kept.items()} == {i: len(t) if 0 < i < 8 else 999 for i, t in texts.items() if t}
 
 
+def test_verdict_depends_on_the_share_of_the_host(spark):
+    line = " ".join(f"notice{chr(97 + k)}" for k in range(25))
+    own = lambda i: " ".join(chr(97 + int(d)) * 3 + chr(107 + k) for k in range(12) for d in f"{i:03}")
+    rows = [(i, line + "\nown " + chr(97 + i), "small") for i in range(20)]
+    rows += [(100 + i, line + "\n" + chr(97 + i % 26) + chr(97 + i // 26) if i < 300 else own(i), "hot") for i in range(600)]
+    rows += [(1000 + i, line + "\n" + chr(97 + i) if i < 8 else own(i), "mixed") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    depleted = {r["doc_id"] for r in line_quality.judge(docs).collect() if r["depleted"]}
+    assert depleted == {*range(1, 20), *range(101, 400)}  # 8 of 400 documents are no standing line
+
+
 def test_phrase_search_equals_a_plain_scan(spark):
     docs, texts = made_up_documents(spark)
     tokens = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
