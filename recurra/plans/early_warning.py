@@ -7,9 +7,10 @@ stratified folds of all labelled accounts, refits it on the training rows and
 saves it under its family name.  The top-ranked model is read back from storage
 and scores every account.
 
-Each step is one Spark job in which every (fold, candidate) is a group of its own,
-so all fits run side by side.  A group holds at most ``FIT_ROWS`` labelled
-accounts, a seeded sample where there are more; scoring always covers every account.
+Every (fold, candidate) is a group of its own in one Spark job, so all fits run
+side by side.  A model is fitted on at most ``FIT_ROWS`` labelled accounts, a seeded
+sample where there are more.  The metrics of a fold cover every labelled account:
+the fitted models score them in parts of about ``FIT_ROWS``.
 Features are selected anew within each fold.
 
 The results of a step are kept under the job's folder, by parameters and input
@@ -40,7 +41,7 @@ from recurra.sources.csv_io import read_csv, write_csv
 from recurra.plans.usage_jobs import churn_features
 
 AS_OF = "2025-01-01"
-VERSION = "2"
+VERSION = "3"
 FIT_ROWS = 50_000
 ALL_ROWS = -1  # in place of the fold held out: fit on every row
 
@@ -93,11 +94,16 @@ def _per_fit(rows: DataFrame, fits: list, use: Callable, schema: str) -> DataFra
             .groupBy("fit").applyInArrow(run, schema))
 
 
-def _fit_rows(labelled: DataFrame, features: list[str], folds: int, seed: int) -> DataFrame:
-    """Labelled accounts with their fold and feature array, at most about ``FIT_ROWS``."""
-    sampled = F.pmod(F.xxhash64(F.lit(seed + 1), "customer"), F.lit(max(labelled.count(), 1))) < FIT_ROWS
+def _labelled_rows(labelled: DataFrame, features: list[str], folds: int, seed: int) -> DataFrame:
+    """Every labelled account with its fold, feature array and ``part``.
+
+    A part is a seeded sample of about ``FIT_ROWS`` accounts, or all where there are
+    fewer.  Models are fitted on part 0.
+    """
+    place = F.pmod(F.xxhash64(F.lit(seed + 1), "customer"), F.lit(max(labelled.count(), 1)))
+    part = F.floor(place / FIT_ROWS).cast("int")
     x = F.array(*[F.col(c).cast("double") for c in features])
-    rows = labelled.where(sampled).select("customer", F.col("label").cast("int").alias("label"), x.alias("x"))
+    rows = labelled.select("customer", F.col("label").cast("int").alias("label"), x.alias("x"), part.alias("part"))
     if folds == 1:
         return cut_lineage(rows.withColumn("fold", F.lit(0)))
     return cut_lineage(stratified_folds(rows, "customer", "label", folds, seed))
@@ -118,36 +124,52 @@ def _selected(rows: DataFrame, held_out: list[int], features: list[str], most: i
 
 def _fold_scores(rows: DataFrame, features: list[str], most: int, folds: int, seed: int,
                  candidates: list[tuple[str, dict]]) -> DataFrame:
-    """Every candidate's scores of the rows of each fold, fitted on the other folds.
+    """Every candidate's scores of all rows for each fold held out, fitted on part 0 of the other folds.
 
     Forests that differ only in their number of trees are the first trees of one forest.
     """
-    kept = _selected(rows, list(range(folds)), features, most, seed)
+    sample = rows.where("part = 0")
+    kept = _selected(sample, list(range(folds)), features, most, seed)
     together: dict[str, list[int]] = {}
     for number, (model, params) in enumerate(candidates):
         alike = CM.params_text({k: v for k, v in params.items() if k != "trees" or model != "random_forest"})
         together.setdefault(f"{model} {alike}", []).append(number)
     fits = [(fold, numbers) for numbers in together.values() for fold in range(folds)]
 
-    def score(fit, _, x, label, fold):
-        out, numbers = fit
+    def fit(number, _, x, label, fold):
+        out, numbers = fits[number]
         model, params = max((candidates[i] for i in numbers), key=lambda c: c[1].get("trees", 0))
         fitted = tree_fits.fit(x[fold != out], label[fold != out], kept[out], model, params, seed)
+        return {"fit": np.array([number], np.int32), "fitted": [tree_fits.to_bytes(fitted)]}
+
+    def score(part: pa.Table, model: pa.Table) -> pa.Table:
+        out, numbers = fits[model["fit"][0].as_py()]
+        fitted = tree_fits.from_bytes(model["fitted"][0].as_py())
+        x, label, fold = _matrix(part["x"]), part["label"].to_numpy(), part["fold"].to_numpy()
         found = [tree_fits.probabilities({**fitted, "roots": fitted["roots"][:candidates[i][1].get("trees")]}, x)
                  for i in numbers]
         p, times = np.concatenate(found), len(numbers)
-        return {"candidate": np.repeat(np.array(numbers, np.int32), len(x)), "fold": np.full(len(p), out, np.int32),
-                "side": np.tile(np.where(fold == out, "test", "train"), times).tolist(),
-                "label": np.tile(label, times), "prediction": (p > 0.5).astype(np.int32), "probability": p}
-
-    return _per_fit(rows, fits, score, "candidate int, fold int, side string, label int, prediction int, probability double")
+        return pa.table({
+            "candidate": np.repeat(np.array(numbers, np.int32), len(x)), "fold": np.full(len(p), out, np.int32),
+            "side": np.tile(np.where(fold == out, "test", "train"), times).tolist(),
+            "label": np.tile(label, times), "prediction": (p > 0.5).astype(np.int32), "probability": p})
+
+    models = cut_lineage(_per_fit(sample, list(range(len(fits))), fit, "fit int, fitted binary"))
+    parts = [r["part"] for r in rows.select("part").distinct().collect()]
+    tasks = len(fits) * max(len(parts), 1)
+    models = models.withColumn("part", F.explode(F.array(*map(F.lit, parts)).cast("array<int>")))
+    each = F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1)))
+    left, right = (side.repartition(tasks, "fit", "part").groupBy("fit", "part")
+                   for side in (rows.withColumn("fit", each), models))
+    return left.cogroup(right).applyInArrow(
+        score, "candidate int, fold int, side string, label int, prediction int, probability double")
 
 
 def grid_search_rows(train: DataFrame, features: list[str], max_features: int, folds: int = 5, seed: int = 42,
                      candidates: list[tuple[str, dict]] | None = None) -> list[dict]:
     """Mean balanced accuracy over the folds of every candidate, ranked within its family."""
     candidates = candidates or CM.candidate_grid()
-    scored = _fold_scores(_fit_rows(train, features, folds, seed), features, max_features, folds, seed, candidates)
+    scored = _fold_scores(_labelled_rows(train, features, folds, seed), features, max_features, folds, seed, candidates)
     means = dict(M.balanced_accuracy(scored.where("side = 'test'"), by=("candidate", "fold"))
                  .groupBy("candidate").agg(F.avg("balanced_accuracy")).collect())
     rows = [{"model": model, "params": CM.params_text(params), "param_map": params,
@@ -164,7 +186,7 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
                           folds: int = 20, seed: int = 42) -> list[dict]:
     """Train and test means of four metrics over the folds, for each family's tuned candidate."""
     models, by = sorted(best), ("candidate", "fold", "side")
-    scored = cut_lineage(_fold_scores(_fit_rows(labelled, features, folds, seed), features, max_features, folds, seed,
+    scored = cut_lineage(_fold_scores(_labelled_rows(labelled, features, folds, seed), features, max_features, folds, seed,
                                       [(m, best[m]) for m in models]))
     classes = M.balanced_accuracy(scored, by=by).withColumnRenamed("recall_1", "recall")
     ranks = M.ranking_metrics(scored.withColumnRenamed("probability", "score"), by=by)
@@ -185,7 +207,7 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
 def fit_models(train: DataFrame, features: list[str], max_features: int, best: dict[str, dict], seed: int = 42
                ) -> DataFrame:
     """One fitted model per family: ``model``, names of its ``selected`` features, and the model as ``fitted`` bytes."""
-    rows = _fit_rows(train, features, 1, seed)
+    rows = _labelled_rows(train, features, 1, seed).where("part = 0")
     kept = _selected(rows, [ALL_ROWS], features, max_features, seed)[ALL_ROWS]
 
     def fit(model, _, x, label, fold):

@@ -75,6 +75,20 @@ def test_job_with_own_candidates_and_changed_parameters(spark, sf001, tmp_path):
     assert all(name[-1] in "12" for r in other["leaderboard"] for name in r["selected_features"])
 
 
+def test_metrics_cover_every_account_when_fits_are_sampled(spark, monkeypatch):
+    x, y = rows(600)
+    table = spark.createDataFrame([(i, int(y[i]), *map(float, x[i])) for i in range(600)],
+                                  "customer long, label int, a double, b double, c double")
+    monkeypatch.setattr(E, "FIT_ROWS", 200)
+    labelled = E._labelled_rows(table, ["a", "b", "c"], 3, 5)
+    assert 100 < labelled.where("part = 0").count() < 300
+    scored = E._fold_scores(labelled, ["a", "b", "c"], 3, 3, 5, FEW)
+    counts = {(r["candidate"], r["fold"], r["side"]): r["count"] for r in scored.groupBy("candidate", "fold", "side").count().collect()}
+    assert counts == {(c, f, side): n for c in range(3) for f in range(3)
+                      for side, n in (("test", labelled.where(f"fold = {f}").count()), ("train", labelled.where(f"fold <> {f}").count()))}
+    assert labelled.count() == 600
+
+
 def test_grid_has_one_first_rank_per_family(spark, sf001):
     grid = E.grid_search(spark, sf001).collect()
     assert len(grid) == 30 and all(0 <= r["mean_balanced_accuracy"] <= 1 for r in grid)
