@@ -6,9 +6,10 @@ give the probability of a character after its last three, two, one or no
 characters, each order smoothed by the next shorter one (Witten-Bell: the
 more distinct characters followed a context, the more weight the shorter
 context gets).  A URL's score is the mean log ratio of the two models over its
-characters.  The cut is calibrated on the URLs that rules decide: no more than
-``accepted_loss`` of the accepted ones fall below it, and it is never above the
-median of the rejected ones.
+characters.  Every ``HELD_OUT``-th URL that rules decide doesn't train: the cut is
+the score below which ``accepted_loss`` of the accepted ones among these fall, so
+it holds for URLs that the models have not seen.  Where none is held out, all
+accepted URLs set the cut.
 
 URLs are folded to 31 symbols (letters, one sign for digits, ``/ . -`` and one
 sign for the rest), so a model has at most 32**4, about a million, rows; that
@@ -38,6 +39,7 @@ RULES = (
 ORDER = 4
 SYMBOLS = 32
 ACCEPTED_LOSS = 0.01
+HELD_OUT = 5
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -104,17 +106,28 @@ def url_scores(labelled: DataFrame) -> DataFrame:
             .groupBy("url").agg(F.avg("ratio").alias("score"), F.first("verdict").alias("verdict")))
 
 
+def held_out(url: Column) -> Column:
+    """Whether a URL sets the cut instead of training the models."""
+    return F.pmod(F.xxhash64(url), F.lit(HELD_OUT)) == 0
+
+
+def accepted_cut(scores: DataFrame, rules=RULES, accepted_loss: float = ACCEPTED_LOSS) -> float:
+    """The score below which ``accepted_loss`` of the accepted URLs that didn't train fall."""
+    accepted = matching_rule(*host_and_path(F.col("url")), rules)[1] == "allow"
+    unseen, every = scores.agg(*[F.percentile_approx(F.when(rows, F.col("score")), accepted_loss, 10_000)
+                                 for rows in (accepted & held_out(F.col("url")), accepted)]).first()
+    return next((cut for cut in (unseen, every) if cut is not None), 0.0)
+
+
 def filter_urls(pages: DataFrame, rules=RULES, accepted_loss: float = ACCEPTED_LOSS) -> DataFrame:
     """Add host, path, the rule that fits, the score and the verdict to rows with a ``url``."""
     host, path = host_and_path(F.col("url"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)
     ruled = (pages.withColumn("host", host).withColumn("path", path)
              .withColumn("rule", rule).withColumn("_ruled", verdict))
-    scores = cut_lineage(url_scores(ruled.select("url", F.col("_ruled").alias("verdict"))))
-    of = lambda verdict: F.when(F.col("verdict") == verdict, F.col("score"))
-    cuts = scores.agg(F.percentile_approx(of("allow"), accepted_loss, 10_000),
-                      F.percentile_approx(of("block"), 0.5, 10_000)).first()
-    cut = min((c for c in cuts if c is not None), default=0.0)
+    trains = F.when(~held_out(F.col("url")), F.col("_ruled"))
+    scores = cut_lineage(url_scores(ruled.select("url", trains.alias("verdict"))))
+    cut = accepted_cut(scores, rules, accepted_loss)
     allowed = F.when(F.coalesce("score", F.lit(0.0)) >= F.lit(cut), "allow").otherwise("block")
     return (ruled.join(scores.select("url", "score"), "url", "left")
             .withColumn("verdict", F.coalesce("_ruled", allowed)).drop("_ruled"))
