@@ -44,19 +44,15 @@ SYMBOLS = "#$%&*|"
 _COUNTS = ("docs", "good", "toxic")
 
 
-def _without(text: Column, characters: str) -> Column:
-    return F.regexp_replace(text, f"[{characters}]+", "")
-
-
 def text_failures(text: Column) -> Column:
     """Bits of the filters A to D that a text fails."""
-    words = F.array_remove(F.split(F.translate(text, "\t\n\x0b\x0c\r", " " * 5), " "), "")
+    words = F.array_remove(F.split(text, r"[ \x09-\x0D]+"), "")
     size = F.length(text)
     failed = [F.size(words) < MIN_WORDS,
               100 * F.size(F.array_distinct(words)) < MIN_DISTINCT_PERCENT * F.size(words),
-              100 * (size - F.length(_without(text, "A-Z"))) > MAX_CAPITALS_PERCENT * size,
-              F.length(_without(text, SYMBOLS)) < size]
-    return sum((F.when(f, F.lit(1 << i)).otherwise(F.lit(0)) for i, f in enumerate(failed)), F.lit(0))
+              100 * (size - F.length(F.regexp_replace(text, "[A-Z]+", ""))) > MAX_CAPITALS_PERCENT * size,
+              text.rlike(f"[{SYMBOLS}]")]
+    return sum((F.when(f, 1 << i).otherwise(0) for i, f in enumerate(failed)), F.lit(0))
 
 
 def failed_sets(docs: DataFrame, labels: DataFrame) -> DataFrame:
