@@ -7,11 +7,12 @@ stratified folds of all labelled accounts, refits it on the training rows and
 saves it under its family name.  The top-ranked model is read back from storage
 and scores every account.
 
-Every (fold, candidate) is a group of its own in one Spark job, so all fits run
-side by side.  A model is fitted on at most ``FIT_ROWS`` labelled accounts, a seeded
-sample where there are more.  The metrics of a fold cover every labelled account:
-the fitted models score them in parts of about ``FIT_ROWS``.
-Features are selected anew within each fold.
+All candidates and folds grow their trees together, level by level, as Spark
+aggregates over the accounts (``operators.tree_growth``).  A model is fitted on at
+most ``FIT_ROWS`` labelled accounts, a seeded sample where there are more, which bounds
+the size of its trees.  The metrics of a fold cover every labelled account; the fitted
+models go to the accounts, not the accounts to the models.  Features are selected anew
+within each fold.
 
 The results of a step are kept under the job's folder, by parameters and input
 files, so a stopped run resumes and changed tables are never answered from old results.
@@ -32,7 +33,7 @@ from pyspark.sql import types as T
 from recurra.functions.numeric import two_decimals
 from recurra.operators import churn_models as CM
 from recurra.operators import metrics as M
-from recurra.operators import tree_fits
+from recurra.operators import tree_growth, tree_models
 from recurra.operators.churn import lag_columns
 from recurra.operators.splits import stratified_folds, stratified_split
 from recurra.session import application_dir, checkpoint_root, cut_lineage
@@ -41,7 +42,7 @@ from recurra.sources.csv_io import read_csv, write_csv
 from recurra.plans.usage_jobs import churn_features
 
 AS_OF = "2025-01-01"
-VERSION = "3"
+VERSION = "4"
 FIT_ROWS = 50_000
 ALL_ROWS = -1  # in place of the fold held out: fit on every row
 
@@ -81,87 +82,61 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else np.zeros((0, 1))
 
 
-def _per_fit(rows: DataFrame, fits: list, use: Callable, schema: str) -> DataFrame:
-    """``use(fit, customers, x, label, fold)`` for every fit, each as a group with all ``rows``."""
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("customer")
-        found = use(fits[table["fit"][0].as_py()], table["customer"].to_numpy(), _matrix(table["x"]),
-                    table["label"].to_numpy(), table["fold"].to_numpy())
-        return pa.table(found)
-
-    each = F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1)))
-    return (rows.withColumn("fit", each).repartition(len(fits), "fit")
-            .groupBy("fit").applyInArrow(run, schema))
-
-
 def _labelled_rows(labelled: DataFrame, features: list[str], folds: int, seed: int) -> DataFrame:
-    """Every labelled account with its fold, feature array and ``part``.
-
-    A part is a seeded sample of about ``FIT_ROWS`` accounts, or all where there are
-    fewer.  Models are fitted on part 0.
-    """
-    place = F.pmod(F.xxhash64(F.lit(seed + 1), "customer"), F.lit(max(labelled.count(), 1)))
-    part = F.floor(place / FIT_ROWS).cast("int")
+    """Every labelled account with its fold and feature array, and whether it is ``fitted``:
+    all are, or a seeded sample of about ``FIT_ROWS`` where there are more."""
+    fitted = F.pmod(F.xxhash64(F.lit(seed + 1), "customer"), F.lit(max(labelled.count(), 1))) < FIT_ROWS
     x = F.array(*[F.col(c).cast("double") for c in features])
-    rows = labelled.select("customer", F.col("label").cast("int").alias("label"), x.alias("x"), part.alias("part"))
+    rows = labelled.select("customer", F.col("label").cast("int").alias("label"), x.alias("x"), fitted.alias("fitted"))
     if folds == 1:
         return cut_lineage(rows.withColumn("fold", F.lit(0)))
     return cut_lineage(stratified_folds(rows, "customer", "label", folds, seed))
 
 
-def _selected(rows: DataFrame, held_out: list[int], features: list[str], most: int, seed: int) -> dict[int, list[int]]:
+def _selected(sample: DataFrame, borders: dict, held_out: list[int], features: list[str], most: int, seed: int
+              ) -> dict[int, tuple[int, ...]]:
     """Features kept for each fold held out: at least the mean importance, and among the ``most`` largest."""
-    def rank(out, _, x, label, fold):
-        found = tree_fits.importances(x[fold != out], label[fold != out], seed)
-        return {"fold": [out], "importance": [found.tolist()]}
-
     kept = {}
-    for fold, importance in _per_fit(rows, held_out, rank, "fold long, importance array<double>").collect():
+    for fold, importance in zip(held_out, tree_growth.importances(sample, borders, held_out, seed)):
         order = sorted(range(len(features)), key=lambda i: (-importance[i], features[i]))[:most]
-        kept[fold] = [i for i in order if importance[i] >= 1 / len(features)] or order[:1]
+        kept[fold] = tuple([i for i in order if importance[i] >= 1 / len(features)] or order[:1])
     return kept
 
 
 def _fold_scores(rows: DataFrame, features: list[str], most: int, folds: int, seed: int,
                  candidates: list[tuple[str, dict]]) -> DataFrame:
-    """Every candidate's scores of all rows for each fold held out, fitted on part 0 of the other folds.
+    """Every candidate's scores for each fold held out, fitted on the other folds.
 
-    Forests that differ only in their number of trees are the first trees of one forest.
+    ``side`` is ``test`` for the fold held out, ``train`` for the rows fitted on, and null
+    for other rows.  Forests that differ only in their number of trees are the first
+    trees of one forest.
     """
-    sample = rows.where("part = 0")
-    kept = _selected(sample, list(range(folds)), features, most, seed)
+    borders = tree_growth.bin_borders(rows.where("fitted"), len(features))
+    sample = tree_growth.binned(rows.where("fitted"), borders)
+    kept = _selected(sample, borders, list(range(folds)), features, most, seed)
     together: dict[str, list[int]] = {}
     for number, (model, params) in enumerate(candidates):
         alike = CM.params_text({k: v for k, v in params.items() if k != "trees" or model != "random_forest"})
         together.setdefault(f"{model} {alike}", []).append(number)
     fits = [(fold, numbers) for numbers in together.values() for fold in range(folds)]
+    largest = [max((candidates[i] for i in numbers), key=lambda c: c[1].get("trees", 0)) for _, numbers in fits]
+    models = tree_growth.fit_all(sample, borders, [
+        tree_growth.Fit(model, params, kept[fold], fold, seed) for (fold, _), (model, params) in zip(fits, largest)])
 
-    def fit(number, _, x, label, fold):
-        out, numbers = fits[number]
-        model, params = max((candidates[i] for i in numbers), key=lambda c: c[1].get("trees", 0))
-        fitted = tree_fits.fit(x[fold != out], label[fold != out], kept[out], model, params, seed)
-        return {"fit": np.array([number], np.int32), "fitted": [tree_fits.to_bytes(fitted)]}
-
-    def score(part: pa.Table, model: pa.Table) -> pa.Table:
-        out, numbers = fits[model["fit"][0].as_py()]
-        fitted = tree_fits.from_bytes(model["fitted"][0].as_py())
-        x, label, fold = _matrix(part["x"]), part["label"].to_numpy(), part["fold"].to_numpy()
-        found = [tree_fits.probabilities({**fitted, "roots": fitted["roots"][:candidates[i][1].get("trees")]}, x)
-                 for i in numbers]
-        p, times = np.concatenate(found), len(numbers)
-        return pa.table({
-            "candidate": np.repeat(np.array(numbers, np.int32), len(x)), "fold": np.full(len(p), out, np.int32),
-            "side": np.tile(np.where(fold == out, "test", "train"), times).tolist(),
-            "label": np.tile(label, times), "prediction": (p > 0.5).astype(np.int32), "probability": p})
-
-    models = cut_lineage(_per_fit(sample, list(range(len(fits))), fit, "fit int, fitted binary"))
-    parts = [r["part"] for r in rows.select("part").distinct().collect()]
-    tasks = len(fits) * max(len(parts), 1)
-    models = models.withColumn("part", F.explode(F.array(*map(F.lit, parts)).cast("array<int>")))
-    each = F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1)))
-    left, right = (side.repartition(tasks, "fit", "part").groupBy("fit", "part")
-                   for side in (rows.withColumn("fit", each), models))
-    return left.cogroup(right).applyInArrow(
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, fold = _matrix(batch.column(0)), batch.column(2)
+            for (out, numbers), fitted in zip(fits, models) if batch.num_rows else ():
+                held = fold.to_numpy() == out
+                side = np.where(held, "test", np.where(batch.column(3).to_numpy(zero_copy_only=False), "train", None))
+                for i in numbers:
+                    p = tree_models.probabilities({**fitted, "roots": fitted["roots"][:candidates[i][1].get("trees")]}, x)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(p), i, np.int32)), pa.array(np.full(len(p), out, np.int32)), pa.array(side, pa.string()),
+                         batch.column(1), pa.array((p > 0.5).astype(np.int32)), pa.array(p)],
+                        ["candidate", "fold", "side", "label", "prediction", "probability"])
+
+    return rows.select("x", "label", F.col("fold").cast("int"), "fitted").mapInArrow(
         score, "candidate int, fold int, side string, label int, prediction int, probability double")
 
 
@@ -207,23 +182,24 @@ def cross_validation_rows(labelled: DataFrame, features: list[str], max_features
 def fit_models(train: DataFrame, features: list[str], max_features: int, best: dict[str, dict], seed: int = 42
                ) -> DataFrame:
     """One fitted model per family: ``model``, names of its ``selected`` features, and the model as ``fitted`` bytes."""
-    rows = _labelled_rows(train, features, 1, seed).where("part = 0")
-    kept = _selected(rows, [ALL_ROWS], features, max_features, seed)[ALL_ROWS]
-
-    def fit(model, _, x, label, fold):
-        fitted = tree_fits.fit(x, label, kept, model, best[model], seed)
-        return {"model": [model], "selected": [[features[i] for i in kept]], "fitted": [tree_fits.to_bytes(fitted)]}
-
-    return cut_lineage(_per_fit(rows, sorted(best), fit, "model string, selected array<string>, fitted binary"))
+    rows = _labelled_rows(train, features, 1, seed).where("fitted")
+    borders = tree_growth.bin_borders(rows, len(features))
+    sample = tree_growth.binned(rows, borders)
+    kept = _selected(sample, borders, [ALL_ROWS], features, max_features, seed)[ALL_ROWS]
+    models = sorted(best)
+    fitted = tree_growth.fit_all(sample, borders, [tree_growth.Fit(m, best[m], kept, ALL_ROWS, seed) for m in models])
+    names = [features[i] for i in kept]
+    return train.sparkSession.createDataFrame([(m, names, bytearray(tree_models.to_bytes(f))) for m, f in zip(models, fitted)],
+                                              "model string, selected array<string>, fitted binary")
 
 
 def score_accounts(table: DataFrame, fitted: bytes, features: list[str], keep: list[str]) -> DataFrame:
     """``prediction`` (1 when the probability exceeds 0.5) and ``probability`` of leaving for every row."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = tree_fits.from_bytes(fitted)
+        model = tree_models.from_bytes(fitted)
         for batch in batches:
             if batch.num_rows:
-                p = tree_fits.probabilities(model, _matrix(batch.column(batch.num_columns - 1)))
+                p = tree_models.probabilities(model, _matrix(batch.column(batch.num_columns - 1)))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array((p > 0.5).astype(np.int32)), pa.array(p)],
                                                  [*keep, "prediction", "probability"])
 

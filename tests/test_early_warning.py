@@ -3,11 +3,18 @@
 import numpy as np
 import pytest
 
-from recurra.operators import tree_fits
+from recurra.operators import tree_growth, tree_models
 from recurra.operators.churn_models import candidate_grid
 from recurra.plans import early_warning as E
 
 
+@pytest.fixture(autouse=True)
+def small_ensembles(monkeypatch):
+    """The same steps with fewer trees; the number of trees changes no rule tested here."""
+    for name, trees in (("SELECTOR_TREES", 10), ("MEMBERS", 4), ("MEMBER_TREES", 5), ("BOOSTING_ROUNDS", 12), ("STUMPS", 12)):
+        monkeypatch.setattr(tree_growth, name, trees)
+
+
 def rows(n=400, seed=1):
     rng = np.random.default_rng(seed)
     x = rng.integers(0, 30, (n, 3)).astype(float)
@@ -15,46 +22,93 @@ def rows(n=400, seed=1):
     return x, (x[:, 0] + rng.normal(0, 4, n) > 15).astype(int)
 
 
-def test_first_split_is_the_best_of_all():
+def growing(spark, x, y, parts=3):
+    """Binned rows and borders, as the growth of trees takes them."""
+    frame = spark.createDataFrame([(i, int(y[i]), i % 4, [float(v) for v in x[i]]) for i in range(len(y))],
+                                  "customer long, label int, fold int, x array<double>").repartition(parts)
+    borders = tree_growth.bin_borders(frame, x.shape[1])
+    return tree_growth.binned(frame, borders), borders
+
+
+def test_first_split_is_the_best_of_all(spark):
     x, y = rows()
     x = x[:, [0, 2]]
-    bins = tree_fits.to_bins(tree_fits.prepare(x), x)
-    at = np.arange(len(y))
-    tree, leaf, _ = tree_fits.grow(bins, np.zeros_like(at), at, np.ones(len(y)), y.astype(float), 1, depth=1)
+    sample, borders = growing(spark, x, y)
+    tree = tree_growth.fit_all(sample, borders, [tree_growth.Fit("decision_tree", {}, (0, 1))])[0]
+    left = tree_models.to_bins(tree, x)[:, tree["feature"][0]] <= tree["cut"][0]
 
     def impurity(left):
         return sum(part.mean() * (1 - part.mean()) * len(part) for part in (y[left], y[~left]))
 
     every = [impurity(x[:, f] <= v) for f in (0, 1) for v in np.unique(x[:, f])[:-1]]
-    assert impurity(leaf == 1) == pytest.approx(min(every))
-    assert tree["value"][1:] == pytest.approx([y[leaf == 1].mean(), y[leaf == 2].mean()])
-
-
-def test_exponential_rounds_follow_the_leaf_formula():
+    assert impurity(left) == pytest.approx(min(every))
+    assert tree["value"][tree["child"][0] + np.arange(2)] == pytest.approx([y[left].mean(), y[~left].mean()])
+    distinct = {tuple(v): [] for v in x}
+    for v, label in zip(x, y):
+        distinct[tuple(v)].append(label)
+    expected = [np.mean(distinct[tuple(v)]) for v in x]  # an unlimited tree tells all different rows apart
+    assert tree_models.probabilities(tree, x) == pytest.approx(expected)
+
+
+def test_boosting_follows_plain_rounds(spark, monkeypatch):
+    """Stumps of two rounds, one fold held out, against the formulas on all rows at once."""
+    monkeypatch.setattr(tree_growth, "BOOSTING_ROUNDS", 2)
+    monkeypatch.setattr(tree_growth, "BOOSTING_DEPTH", 1)
+    monkeypatch.setattr(tree_growth, "STORE_EVERY", 1)
     x, y = rows()
-    bins, sign = tree_fits.to_bins(tree_fits.prepare(x), x), 2 * y - 1
-    model = tree_fits._boosted(bins, y.astype(float), "exponential", 0.5, rounds=1, depth=1)
-    left = bins[:, model["feature"][0]] <= model["cut"][0]
-    assert model["value"][1:] == pytest.approx([0.5 * sign[left].mean(), 0.5 * sign[~left].mean()])
-
-
-@pytest.mark.parametrize("model,params", [c for c in candidate_grid() if c[1].get("trees", 5) == 5])
-def test_every_family_learns_and_survives_storage(model, params):
+    x, inside = x[:, [0, 2]], np.arange(len(y)) % 4 != 1
+    sample, borders = growing(spark, x, y)
+    losses = ("exponential", "logistic")
+    models = tree_growth.fit_all(sample, borders, [
+        tree_growth.Fit("gradient_boosting", {"loss": loss, "rate": 0.5}, (0, 1), 1) for loss in losses])
+    xs, sign = x[inside], 2.0 * y[inside] - 1
+    for loss, model in zip(losses, models):
+        score = np.full(len(xs), model["start"])
+        for _ in range(2):
+            if loss == "exponential":
+                slope, curve = sign * np.exp(-sign * score), np.exp(-sign * score)
+            else:
+                p = 1 / (1 + np.exp(-score))
+                slope, curve = y[inside] - p, p * (1 - p)
+            cuts = [xs[:, f] <= v for f in (0, 1) for v in np.unique(xs[:, f])[:-1]]
+            left = max(cuts, key=lambda c: slope[c].sum() ** 2 / c.sum() + slope[~c].sum() ** 2 / (~c).sum())
+            for side in (left, ~left):
+                score[side] += 0.5 * slope[side].sum() / curve[side].sum()
+        steep = {"exponential": 2, "logistic": 1}[loss]
+        assert tree_models.probabilities(model, xs) == pytest.approx(1 / (1 + np.exp(-steep * score)), abs=1e-6)
+
+
+def test_every_family_learns_and_survives_storage(spark):
     x, y = rows()
-    fitted = tree_fits.fit(x, y, [0, 1, 2], model, params, 3)
-    again = tree_fits.from_bytes(tree_fits.to_bytes(fitted))
     new, truth = rows(seed=2)
-    p = tree_fits.probabilities(fitted, new)
-    assert ((p > 0.5) == truth).mean() > 0.7 and p.min() >= 0 and p.max() <= 1
-    assert [tree_fits.probabilities(again, new[i:i + 1])[0] for i in range(20)] == p[:20].tolist()
+    grid = [c for c in candidate_grid() if c[1].get("trees", 5) == 5]
+    fits = [tree_growth.Fit(model, params, (0, 1, 2), 0, 3) for model, params in grid]
+    sample, borders = growing(spark, x, y)
+    for fit, fitted in zip(fits, tree_growth.fit_all(sample, borders, fits)):
+        p = tree_models.probabilities(fitted, new)
+        assert ((p > 0.5) == truth).mean() > 0.7 and p.min() >= 0 and p.max() <= 1, fit
+        again = tree_models.from_bytes(tree_models.to_bytes(fitted))
+        assert [tree_models.probabilities(again, new[i:i + 1])[0] for i in range(20)] == p[:20].tolist()
+
+
+def test_models_depend_neither_on_partitions_nor_on_other_fits(spark, monkeypatch):
+    monkeypatch.setattr(tree_growth, "BOOSTING_ROUNDS", 3)
+    x, y = rows()
+    fits = [tree_growth.Fit("random_forest", {"trees": 5}, (0, 1, 2), 0, 3), tree_growth.Fit("bagging", {"member": "tree"}, (0, 2), 1, 3),
+            tree_growth.Fit("gradient_boosting", {"loss": "logistic", "rate": 1.0}, (0, 1, 2), 2, 3)]
+    together = tree_growth.fit_all(*growing(spark, x, y, 1), fits)
+    for fit, one in zip(fits, together):
+        alone = tree_growth.fit_all(*growing(spark, x, y, 7), [fit])[0]
+        assert tree_models.probabilities(alone, x).tolist() == tree_models.probabilities(one, x).tolist()
 
 
-def test_one_class_and_constant_columns():
+def test_one_class_and_constant_columns(spark):
     x = np.full((10, 2), np.nan)
-    for model, params in (("adaboost", {"variant": "SAMME", "rate": 1.0}), ("decision_tree", {"splitter": "random"}),
-                          ("gradient_boosting", {"loss": "logistic", "rate": 1.0})):
-        fitted = tree_fits.fit(x, np.ones(10), [0, 1], model, params, 3)
-        assert (tree_fits.probabilities(fitted, x) > 0.5).all()
+    fits = [tree_growth.Fit(model, params, (0, 1), -1) for model, params in (
+        ("adaboost", {"variant": "SAMME", "rate": 1.0}), ("decision_tree", {"splitter": "random"}),
+        ("gradient_boosting", {"loss": "logistic", "rate": 1.0}))]
+    for fitted in tree_growth.fit_all(*growing(spark, x, np.ones(10)), fits):
+        assert (tree_models.probabilities(fitted, x) > 0.5).all()
 
 
 FEW = [("decision_tree", {"impurity": "gini", "splitter": "best"}), ("random_forest", {"trees": 5, "impurity": "gini"}),
@@ -81,11 +135,13 @@ def test_metrics_cover_every_account_when_fits_are_sampled(spark, monkeypatch):
                                   "customer long, label int, a double, b double, c double")
     monkeypatch.setattr(E, "FIT_ROWS", 200)
     labelled = E._labelled_rows(table, ["a", "b", "c"], 3, 5)
-    assert 100 < labelled.where("part = 0").count() < 300
+    fitted = labelled.where("fitted")
+    assert 100 < fitted.count() < 300
     scored = E._fold_scores(labelled, ["a", "b", "c"], 3, 3, 5, FEW)
     counts = {(r["candidate"], r["fold"], r["side"]): r["count"] for r in scored.groupBy("candidate", "fold", "side").count().collect()}
     assert counts == {(c, f, side): n for c in range(3) for f in range(3)
-                      for side, n in (("test", labelled.where(f"fold = {f}").count()), ("train", labelled.where(f"fold <> {f}").count()))}
+                      for side, n in (("test", labelled.where(f"fold = {f}").count()), ("train", fitted.where(f"fold <> {f}").count()),
+                                       (None, labelled.where(f"not fitted and fold <> {f}").count()))}
     assert labelled.count() == 600
 
 
