@@ -171,7 +171,6 @@ def keep_good(docs: DataFrame, max_documents: int = MAX_DOCUMENTS, min_left: flo
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Measures, quality verdict and text without recurring lines of every document."""
+    """Measures and quality verdict of every document; without the text, only these move."""
     return judge(read_table(spark, sf_dir, "documents")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "depleted",
-        "text")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "depleted")

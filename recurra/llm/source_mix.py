@@ -82,9 +82,12 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, tolerance: float = TOLERA
 
     Each sweep fits the sources in place, from the other factors, and sums
     what they then give every language and topic; these few sums are fitted in
-    turn until they are stable.  It ends when a sweep no longer changes a
-    factor by more than ``tolerance``.  Cells come back with
-    ``weight``, 1 on average over tokens.
+    turn until they are stable.  It ends when a sweep moves no more than
+    ``tolerance`` of all mass.  Targets may contradict each other, as when one
+    source alone writes a language; factors then grow without end, but the
+    masses settle all the same.  Sources, fitted last, meet their targets, and
+    ``language_shares`` tells how far each language is from its own.
+    Cells come back with ``weight``, 1 on average over tokens.
     """
     cells = cells.where("tokens > 0")
     small = cells.groupBy("_lang", "_topic").agg(F.sum("tokens").alias("tokens")).collect()
@@ -113,24 +116,33 @@ def rake(cells: DataFrame, evenness: float = EVENNESS, tolerance: float = TOLERA
         return (sources.withColumn("factor", F.col("target") / mass)
                 .select("_source", "factor", F.explode("parts").alias("p")).select("_source", "factor", "p.*"))
 
-    change = 1.0
+    change, masses = 1.0, {}
     while change > tolerance:
         sums = {(r["_lang"], r["_topic"]): r["mass"] for r in fitted().groupBy("_lang", "_topic").agg(
             F.sum(F.col("tokens") * F.col("factor")).alias("mass")).collect()}
-        new_a, new_b, inner = a, b, 1.0
+        new_a, new_b, inner, held = a, b, 1.0, {}
         while inner > tolerance / 10:
-            last = new_a
+            last = held
             new_a = {k: t / sum(m * new_b[y] for (x, y), m in sums.items() if x == k) for k, t in lang_target.items()}
             new_b = {k: t / sum(m * new_a[x] for (x, y), m in sums.items() if y == k) for k, t in topic_target.items()}
-            inner = max(abs(new_a[k] / last[k] - 1) for k in new_a)
+            held = {(x, y): m * new_a[x] * new_b[y] for (x, y), m in sums.items()}
+            inner = max(abs(v - last.get(k, 0.0)) for k, v in held.items())
         level = new_a[max(langs, key=langs.get)]  # factors are fixed up to a constant
         new_a, new_b = {k: v / level for k, v in new_a.items()}, {k: v * level for k, v in new_b.items()}
-        change = max(abs(new[k] / old[k] - 1) for new, old in ((new_a, a), (new_b, b)) for k in new)
-        a, b = new_a, new_b
+        change = max(abs(v - masses.get(k, 0.0)) for k, v in held.items())
+        a, b, masses = new_a, new_b, held
     weight = F.col("factor") * _factor(a, F.col("_lang")) * _factor(b, F.col("_topic")) * F.lit(total)
     return fitted().select("_source", "_lang", "_topic", "tokens", weight.alias("weight"))
 
 
+def language_shares(cells: DataFrame, evenness: float = EVENNESS) -> DataFrame:
+    """Target and reached share of the tokens of every ``_lang`` in raked cells."""
+    sums = cells.groupBy("_lang").agg(F.pow(F.sum("tokens"), F.lit(evenness)).alias("target"),
+                                        F.sum(F.col("tokens") * F.col("weight")).alias("reached"))
+    all_ = sums.agg(F.sum("target"), F.sum("reached")).first()
+    return sums.select("_lang", (F.col("target") / F.lit(all_[0])).alias("target"), (F.col("reached") / F.lit(all_[1])).alias("reached"))
+
+
 def with_probability(cells: DataFrame, token_share: float = TOKEN_SHARE) -> DataFrame:
     """Add ``probability``, the scaled weight, at most 1, that keeps ``token_share`` of the tokens."""
     scale, full = 0.0, -1

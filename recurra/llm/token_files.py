@@ -8,7 +8,7 @@ stripes.
 
 Encoding goes through the tokenizers library.  A byte-level vocabulary never
 joins characters across a space that follows a word, so a text is encoded in
-pieces cut at its spaces, and every task remembers the pieces it has met.  A
+pieces cut at its spaces, and every Python worker remembers the pieces it has met.  A
 text that names an added token, such as an end mark, is encoded whole, as the
 library finds those tokens before it cuts anything.
 
@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -71,12 +72,18 @@ class Encoder:
         return self.first[head] + b"".join(map(self.rest.__getitem__, tail)) if text else b""
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The encoder of this Python worker, which outlives its tasks."""
+    return Encoder(path)
+
+
 def encode_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """``doc_id`` and token ids of every row, the end id last."""
     end = np.array([end_id], "<i4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for batch in batches:
             for first in range(0, batch.num_rows, 500):
                 part = batch.slice(first, 500)

@@ -22,6 +22,18 @@ def test_raked_weights_meet_every_target(spark):
     assert (weighted.tokens * weighted.probability).sum() == pytest.approx(0.7 * weighted.tokens.sum())
 
 
+def test_raking_ends_when_targets_contradict(spark):
+    """A source that alone writes a language can't have both its own share and the language's."""
+    cells = [("a", "en", "x", 500.0), ("b", "en", "x", 300.0), ("b", "en", "y", 100.0), ("c", "de", "x", 40.0), ("c", "de", "z", 60.0)]
+    rows = source_mix.rake(spark.createDataFrame(cells, "_source string, _lang string, _topic string, tokens double"), 0.5)
+    found = rows.toPandas()
+    mass = (found.tokens * found.weight).groupby(found._source).sum() / 1000
+    share = np.sqrt([500, 400, 100])
+    assert np.allclose(mass.sort_index(), share / share.sum(), atol=1e-3)
+    shares = {r["_lang"]: (r["target"], r["reached"]) for r in source_mix.language_shares(rows, 0.5).collect()}
+    assert shares["de"] == pytest.approx((10 / 40, 10 / share.sum()), abs=1e-3)  # the gap is stated
+
+
 def test_sample_keeps_rows_whole_and_repeats(spark):
     docs, texts = made_up_documents(spark)
     one, two = (source_mix.sample_mix(docs) for _ in range(2))
