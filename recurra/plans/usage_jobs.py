@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recurra.operators import churn as C
+from recurra.operators import retention as R
 from recurra.operators import usage as U
 from recurra.operators import validation as V
 from recurra.sources.tables import read_subscriptions, read_usage
@@ -73,6 +74,11 @@ def churn_features_asof(spark: SparkSession, root: str, cutoff: str = "2024-07-0
                                  cutoff, n)
 
 
+def cohort_retention(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Share of each cohort's accounts still active after each number of months."""
+    return R.cohort_retention(read_usage(spark, root), read_subscriptions(spark, root), as_of)
+
+
 def late_usage_lines(spark: SparkSession, root: str) -> DataFrame:
     """Usage lines loaded more than 30 days after their month ended."""
     return U.late_usage_lines(read_usage(spark, root))
@@ -212,6 +218,24 @@ lags AS (SELECT customer, {", ".join(
 SELECT s.customer, {", ".join(f"coalesce(l.h{i}, 0) AS hire_ratio_{i}" for i in range(1, 5))}
 FROM subscriptions s LEFT JOIN lags l ON s.customer = l.customer"""
 
+COHORT_RETENTION_SQL = f"""
+WITH active AS (
+  SELECT DISTINCT u.customer, date_trunc('month', u.month)::DATE AS month
+  FROM usage_months u JOIN subscriptions s ON s.customer = u.customer
+  WHERE u.month < DATE '{AS_OF}'),
+firsts AS (SELECT customer, min(month) AS cohort FROM active GROUP BY customer),
+sizes AS (SELECT cohort, count(*) AS cohort_accounts FROM firsts GROUP BY cohort),
+steps AS (
+  SELECT cohort, cohort_accounts,
+         unnest(range(0, date_diff('month', cohort, DATE '{AS_OF}' - 1) + 1)) AS months_since
+  FROM sizes),
+counts AS (
+  SELECT cohort, date_diff('month', cohort, month) AS months_since, count(*) AS n
+  FROM active JOIN firsts USING (customer) GROUP BY ALL)
+SELECT cohort, months_since::INT AS months_since, cohort_accounts, coalesce(n, 0) AS active_accounts,
+       coalesce(n, 0) / cohort_accounts AS retention
+FROM steps LEFT JOIN counts USING (cohort, months_since)"""
+
 LATE_USAGE_LINES_SQL = """
 SELECT row_seq, customer, month, loaded_at,
   CAST(CAST(floor(epoch(loaded_at) / 86400) AS INTEGER)

@@ -15,6 +15,7 @@ CASES = [
     (J.churn_features_asof, J.CHURN_FEATURES_ASOF_SQL),
     (J.churn_labels, J.CHURN_LABELS_SQL),
     (J.hire_ratio_lags, J.HIRE_RATIO_LAGS_SQL),
+    (J.cohort_retention, J.COHORT_RETENTION_SQL),
     (J.late_usage_lines, J.LATE_USAGE_LINES_SQL),
     (J.usage_validation, J.USAGE_VALIDATION_SQL),
     (J.subscription_validation, J.SUBSCRIPTION_VALIDATION_SQL),
