@@ -1,15 +1,19 @@
 """Near copies of documents: an exact Jaccard join over word shingles.
 
 Documents are sets of five-word shingles and link when their sets' Jaccard
-similarity is at least 0.75.  The join is a T-occurrence search in the manner
-of DivideSkip.  A partner of a document with n shingles shares at least
-T = ceil(0.75 n) of them, so among the inverted lists of its shingles the T - 1
-longest can be set aside: every partner stands in one of the other, short
-lists.  Those are merged to find candidates, and a candidate's shingles are then
-looked up in the document's whole set, long lists included.
+similarity is at least 0.75.  Equal sets are searched once.
 
-Most documents end before that: a document with fewer than T shingles that
-stand in any other document has no partner.  Equal sets are searched once.
+The first pass sends only the beginning of each set.  A partner of a document
+with n shingles shares at least T = ceil(0.75 n) of them, so in hash order the
+first n - T + l shingles of both hold at least l common ones (``_least`` is l, a
+share of n).  A document whose beginning has fewer shingles in common with all
+other documents together has no partner and ends there.
+
+The rest is a T-occurrence search in the manner of DivideSkip.  Among the
+inverted lists of a beginning the l - 1 longest can be set aside: every partner
+stands in one of the other, short lists.  Those are merged to find candidates,
+and a candidate's shingles are then looked up in the document's whole set, long
+lists included.
 
 Only connected groups are wanted, not all pairs.  In every short list the most
 typical document is compared with the others first, which joins a large group
@@ -20,8 +24,8 @@ own inverted lists.  No possible link between different groups stays unchecked.
 
 Words are runs without ASCII white space, A-Z in lower case; a text of one to
 four words is a single shingle.  Null texts and texts without words have no
-shingles and no links.  Rows with equal ids are one document.  A null id is
-linked with nothing.
+shingles and no links.  Ids are unique; a row that comes twice gives the same
+result twice.  A null id is linked with nothing.
 """
 
 from __future__ import annotations
@@ -43,6 +47,10 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 KEY_BYTES = 6
 BLOCK_SETS = 2000
+#: Percent of a set's shingles that the beginnings of two linked sets have in common, at least.
+COMMON_PERCENT = 15
+#: Parts that a large group of equal texts is dealt over.
+COPY_PARTS = 64
 
 _WORDS = byte_table(b" \t\n\v\f\r")
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -76,36 +84,94 @@ def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _needed(n: Column) -> Column:
+    """Shingles that a set of ``n`` shares with every partner, at least."""
     return F.ceil(n * PERCENT / 100)
 
 
+def _least(n: np.ndarray | Column) -> np.ndarray | Column:
+    """Common shingles at the beginning of two linked sets of ``n`` or more, at least."""
+    return (n * COMMON_PERCENT - n * COMMON_PERCENT % 100) / 100 + 1
+
+
 def set_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``n_shingles`` of every row."""
+    """``doc_id``, ``n_shingles`` and ``set_id`` of every row; equal sets have equal ids, empty ones none."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = np.bincount(shingles(batch.column(1))[1], minlength=batch.num_rows)
-            yield pa.record_batch([batch.column(0), pa.array(sizes.astype(np.int64))], ["doc_id", "n_shingles"])
+            keys, rows = shingles(batch.column(1))
+            sizes = np.bincount(rows, minlength=batch.num_rows)
+            sums = np.zeros(batch.num_rows, np.uint64)
+            np.add.at(sums, rows, mix(keys, np.uint64(1)))
+            names = pa.array(mix(sums, sizes.astype(np.uint64)).view(np.int64), mask=sizes == 0)
+            yield pa.record_batch([batch.column(0), pa.array(sizes.astype(np.int64)), names],
+                                  ["doc_id", "n_shingles", "set_id"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(count, "doc_id long, n_shingles long")
+    return (docs.select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(count, "doc_id long, n_shingles long, set_id long"))
 
 
-def _possible_sets(docs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Documents with enough shared shingles for a partner: ``doc_id``, size ``n``, shared ``keys``."""
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sets(docs: DataFrame, beginnings: bool) -> DataFrame:
+    """``doc_id``, size ``n`` and the ``keys`` of every set that isn't empty, in hash order, as packed 64-bit values.
+
+    With ``beginnings``, only the first keys, among which partners have common ones.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, rows = shingles(batch.column(1))
+            n = np.bincount(rows, minlength=batch.num_rows)
+            first = np.cumsum(n) - n
+            size = n
+            if beginnings:
+                size = np.minimum(n, n + (-PERCENT * n // 100) + _least(n).astype(np.int64))
+                keys = keys[np.arange(len(keys)) - first[rows] < size[rows]]
+            edges = np.append(0, np.cumsum(size * (n > 0))) * 8
+            packed = pa.Array.from_buffers(pa.large_binary(), batch.num_rows,
+                                           [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(keys.tobytes())])
+            out = pa.record_batch([batch.column(0), pa.array(n.astype(np.int64)), packed.cast(pa.binary())],
+                                  ["doc_id", "n", "keys"])
+            yield out.filter(pa.array(n > 0))
+
+    return (docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(pack, "doc_id long, n long, keys binary"))
+
+
+def _packed_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the row of each, of a batch of (doc_id, packed keys)."""
+    packed = batch.column(1).to_pylist()
+    return np.frombuffer(b"".join(packed), np.uint64), np.repeat(np.arange(len(packed)), [len(x) // 8 for x in packed])
+
+
+def _entries(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(doc_id, n, key): shared keys at the beginning of each set that has enough of them for a partner."""
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 1000):
+                part = batch.slice(first, 1000)
+                sets = [unpack(b"".join(x), KEY_BYTES).view(np.int64) for x in part.column(2).to_pylist()]
+                rows = pa.array(np.repeat(np.arange(len(sets)), [len(x) for x in sets]))
+                yield pa.record_batch([part.column(0).take(rows), part.column(1).take(rows),
+                                       pa.array(np.concatenate(sets))], ["doc_id", "n", "key"])
+
+    sizes = firsts.select(F.col("first").alias("doc_id"), "n")
+    starts = _sets(docs, beginnings=True).select("doc_id", "keys").join(sizes.hint("merge"), "doc_id", "left_semi")
+    found = (shared_keys(starts, _packed_keys, KEY_BYTES).groupBy("doc_id")
+             .agg(F.collect_list("keys").alias("keys"), F.sum(F.octet_length("keys")).alias("size")))
+    possible = found.join(sizes, "doc_id").where(F.col("size") >= KEY_BYTES * _least(_needed(F.col("n"))))
+    return possible.select("doc_id", "n", "keys").mapInArrow(unfold, "doc_id long, n long, key long")
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, ``n`` and all ``keys`` of the wanted documents."""
+    def unfold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
                 part = batch.slice(first, 1000)
-                sets = [np.unique(unpack(b"".join(x), KEY_BYTES)).astype(np.int64) for x in part.column(2).to_pylist()]
-                edges = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+                keys, _ = _packed_keys(part.select(["doc_id", "keys"]))
+                edges = np.append(0, np.cumsum(part.column(1).to_numpy())).astype(np.int32)
                 yield pa.record_batch([part.column(0), part.column(1), pa.ListArray.from_arrays(
-                    pa.array(edges), pa.array(np.concatenate(sets) if sets else np.zeros(0, np.int64)))], ["doc_id", "n", "keys"])
+                    pa.array(edges), pa.array(keys.view(np.int64)))], ["doc_id", "n", "keys"])
 
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    found = shared_keys(texts, lambda batch: shingles(batch.column(1)), KEY_BYTES)
-    n = sizes.where("doc_id is not null").groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-    whole = found.groupBy("doc_id").agg(F.collect_list("keys").alias("keys"), F.sum(F.octet_length("keys")).alias("size"))
-    possible = whole.join(n, "doc_id").where(F.col("size") >= KEY_BYTES * _needed(F.col("n")))
-    return possible.select("doc_id", "n", "keys").mapInArrow(merge, "doc_id long, n long, keys array<long>")
+    found = _sets(docs, beginnings=False).join(wanted.hint("merge"), "doc_id", "left_semi")
+    return found.mapInArrow(unfold, "doc_id long, n long, keys array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -116,13 +182,12 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * common >= PERCENT * (F.col("n_a") + F.col("n_b") - common)).select("a", "b")
 
 
-def _short_lists(sets: DataFrame) -> DataFrame:
+def _short_lists(entries: DataFrame) -> DataFrame:
     """(key, doc_id, n, typical): each document in the lists that aren't set aside."""
-    entries = sets.select("doc_id", "n", F.explode("keys").alias("key"))
     counts = entries.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     ranked = (entries.join(counts, "key").groupBy("doc_id", "n")
               .agg(F.sort_array(F.collect_list(F.struct("held", "key"))).alias("lists"), F.sum("held").alias("held")))
-    short = F.size("lists") - _needed(F.col("n")) + 1
+    short = F.size("lists") - _least(_needed(F.col("n"))) + 1
     return (ranked.where(short > 0)
             .select("doc_id", "n", (F.col("held") / F.col("n")).alias("typical"),
                     F.explode(F.slice("lists", F.lit(1), short.cast("int"))["key"]).alias("key")))
@@ -192,16 +257,16 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     ``component_id`` is the smallest id that a document reaches through links,
     itself included.
     """
-    sizes = cut_lineage(set_sizes(docs))
-    possible = cut_lineage(_possible_sets(docs, sizes))
-    whole = F.col("n") == F.size("keys")
-    alike = F.when(whole, F.xxhash64("keys")).otherwise(F.xxhash64(F.lit("own"), "doc_id"))
-    possible = possible.withColumn("alike", alike)
-    first = possible.groupBy("alike", "n").agg(F.min("doc_id").alias("first"))
-    copies = cut_lineage(possible.select("doc_id", "alike", "n").join(first, ["alike", "n"]).select("doc_id", "first"))
-    sets = possible.join(copies.where("doc_id = first"), "doc_id", "left_semi").select("doc_id", "n", "keys")
-
-    lists = cut_lineage(_short_lists(sets))
+    known = F.col("doc_id").isNotNull() & F.col("set_id").isNotNull()
+    part = F.when(known, F.pmod(F.xxhash64("doc_id"), F.lit(COPY_PARTS)))
+    sizes = cut_lineage(set_sizes(docs).withColumn("part", part))
+    firsts = cut_lineage(sizes.where(known).groupBy("set_id", "part")
+                         .agg(F.min("doc_id").alias("first"), F.max("n_shingles").alias("n"))
+                         .groupBy("set_id").agg(F.min("first").alias("first"), F.max("n").alias("n"),
+                                                F.collect_list("part").alias("parts")))
+
+    lists = cut_lineage(_short_lists(cut_lineage(_entries(docs, firsts))))
+    sets = cut_lineage(_whole_sets(docs, lists.select("doc_id").distinct()))
     leaders = lists.groupBy("key").agg(F.max(F.struct("typical", "doc_id"))["doc_id"].alias("leader"))
     pairs = (lists.join(leaders, "key").where("doc_id <> leader")
              .select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct())
@@ -213,10 +278,10 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     grouped = cut_lineage(grouped)
     groups = components(links.unionByName(_search_outsiders(grouped, sets)))
 
-    named = copies.join(groups, copies["first"] == groups["node"], "left").select(
-        "doc_id", F.coalesce("component", "first").alias("component_id")).distinct()
-    return (sizes.join(named, "doc_id", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    named = firsts.join(groups, firsts["first"] == groups["node"], "left").select(
+        "set_id", F.explode("parts").alias("part"), F.coalesce("component", "first").alias("component_id"))
+    return (sizes.join(named, ["set_id", "part"], "left")
+            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
