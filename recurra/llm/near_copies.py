@@ -47,6 +47,8 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 KEY_BYTES = 6
 BLOCK_SETS = 2000
+#: Look-ups of candidates made at once.
+PROBES = 1 << 20
 #: Percent of a set's shingles that the beginnings of two linked sets have in common, at least.
 COMMON_PERCENT = 15
 #: Parts that a large group of equal texts is dealt over.
@@ -224,26 +226,31 @@ def _divide_skip(queries: pa.Table, stored: pa.Table) -> pa.Table:
     """One link between each query and each other group of the block that it links with."""
     ids, sizes, groups = (stored[c].to_numpy() for c in ("doc_id", "n", "group"))
     sets = stored["keys"].combine_chunks()
-    lengths = np.array([len(x) for x in sets], np.int64)
-    keys = sets.flatten().to_numpy()
+    keys, owner = sets.flatten().to_numpy(), np.repeat(np.arange(len(ids)), sets.value_lengths().to_numpy())
     order = np.argsort(keys, kind="stable")
-    keys, entries = keys[order], np.repeat(np.arange(len(ids)), lengths)[order]  # inverted lists, each sorted by set
+    keys, entries = keys[order], owner[order]  # inverted lists, each sorted by set
+    names, starts = np.unique(keys, return_index=True)
+    ends = np.append(starts[1:], len(keys))
+    places = np.repeat(np.arange(len(names)), ends - starts) * len(ids) + entries  # (list, set) as one sorted number
     a, b = [], []
     for query in range(queries.num_rows):
         own = queries["keys"][query].values.to_numpy()
         n, group, name = (queries[c][query].as_py() for c in ("n", "group", "doc_id"))
-        first, end = np.searchsorted(keys, own), np.searchsorted(keys, own, "right")
-        rank = np.argsort(end - first, kind="stable")
+        lists = np.searchsorted(names, own)
+        lists = lists[names[np.minimum(lists, len(names) - 1)] == own] if len(names) else lists[:0]
+        lists = lists[np.argsort(ends[lists] - starts[lists], kind="stable")]
         needed = -(-PERCENT * n // 100)
-        short = rank[:max(len(own) - needed + 1, 0)]
-        found = np.unique(np.concatenate([entries[first[k]:end[k]] for k in short])) if len(short) else np.zeros(0, np.int64)
-        found = found[groups[found] != group]
-        if not len(found):
+        short = lists[:max(len(lists) - needed + 1, 0)]
+        if not len(short):
             continue
+        found = np.unique(np.concatenate([entries[starts[k]:ends[k]] for k in short]))
+        found = found[(groups[found] != group) & (100 * sizes[found] >= PERCENT * n) & (100 * n >= PERCENT * sizes[found])]
         common = np.zeros(len(found), np.int64)
-        for k in rank[end[rank] > first[rank]]:  # look the candidates up in every list, long ones included
-            held = entries[first[k]:end[k]]
-            common += held[np.minimum(np.searchsorted(held, found), len(held) - 1)] == found
+        step = max(1, PROBES // len(lists))
+        for first in range(0, len(found), step):  # look the candidates up in every list, long ones included
+            probes = lists[:, None] * len(ids) + found[None, first:first + step]
+            at = np.minimum(np.searchsorted(places, probes), len(places) - 1)
+            common[first:first + step] = (places[at] == probes).sum(axis=0)
         found = found[100 * common >= PERCENT * (n + sizes[found] - common)]
         for other in found[np.unique(groups[found], return_index=True)[1]]:
             a.append(name)
