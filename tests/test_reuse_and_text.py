@@ -31,6 +31,6 @@ def test_fingerprint_changes_with_the_table(spark, tmp_path):
 
 def test_curve_does_not_depend_on_row_order(spark):
     rows = [(float(i * i % 97), float(i * 31 % 89)) for i in range(300)]
-    fit = lambda r, parts: elbow_curve(spark, spark.createDataFrame(r, "x double, y double").repartition(parts), range(3, 5), cols=("x", "y"))
+    fit = lambda r, parts: elbow_curve(spark.createDataFrame(r, "x double, y double").repartition(parts), range(3, 5), cols=("x", "y"))
     one, two = fit(rows, 2), fit(rows[::-1], 7)
     assert all(abs(a["cost"] - b["cost"]) < 1e-6 * a["cost"] for a, b in zip(one, two))
