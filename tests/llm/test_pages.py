@@ -50,9 +50,11 @@ PAGE = """<html><head><title>T</title><script>x="</p>"</script></head><body><nav
 def test_article_text():
     page = PAGE.format("<article class='post'><h1>Caf&eacute;  &amp; bar</h1><p><b>One\n two<br>three<p>Four"
                        "<section id='comments'><p>First!</p></section></article><aside>Also</aside>")
-    assert page_text.text_lines(page) == (["Café & bar", "One two three", "Four"], True)
-    assert page_text.text_lines("") == ([], False)
-    assert page_text.text_lines("<p>a<p>b</div></div>c < d") == (["a", "b", "c < d"], False)
+    assert page_text.text_lines(page) == [
+        ("Menu", False), ("We use cookies", False), ("Café & bar", True), ("One two three", True), ("Four", True),
+        ("First!", False), ("Also", False), ("Mail", False), ("© us", False)]
+    assert page_text.text_lines("") == []
+    assert page_text.text_lines("<p>a<p>b</div></div>c < d") == [("a", None), ("b", None), ("c < d", None)]
 
 
 def test_shared_lines_are_a_longest_common_subsequence():
@@ -70,3 +72,12 @@ def test_pages_without_article_lose_what_neighbours_share(spark):
     texts = [f"Own {i}\nMore {i}" for i in range(6)] + ["", "Only", "Only"]
     assert out == [(i, t, len(t)) for i, t in zip([0, 1, 2, 3, 4, 5, 7, 8, 8], texts)]
     assert page_text.page_texts(pages.limit(0)).count() == 0
+
+
+def test_difference_decides_beside_an_article_and_across_ranges(spark):
+    # made-up pages: a headline of their own and a slogan of the host stand outside the marked article
+    body = "<div>Our shop</div><h1>Title {0}</h1><article><p>Own {0}</p><p>Common</p></article>"
+    rows = [(i, f"http://h.org/p/{i:03}", PAGE.format(body.format(i))) for i in range(150)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    out = {r["page_id"]: r["text"] for r in page_text.page_texts(pages).collect()}
+    assert out == {i: f"Title {i}\nOwn {i}\nCommon" for i in range(150)}
