@@ -102,6 +102,27 @@ def test_models_depend_neither_on_partitions_nor_on_other_fits(spark, monkeypatc
         assert tree_models.probabilities(alone, x).tolist() == tree_models.probabilities(one, x).tolist()
 
 
+def test_branches_of_few_rows_grow_without_a_job_for_each_level(spark, monkeypatch):
+    x, y = rows()
+    sample, borders = growing(spark, x, y)
+    fits = [tree_growth.Fit("random_forest", {"trees": 5}, (0, 1, 2), 1, 3), tree_growth.Fit("decision_tree", {"splitter": "random"}, (0, 2)),
+            tree_growth.Fit("bagging", {"member": "forest"}, (0, 1), 2, 3)]
+    levels, level = [], tree_growth._level
+    monkeypatch.setattr(tree_growth, "_level", lambda *args: levels.append(1) or level(*args))
+    results = {}
+    for few in (0, 60, 50_000):
+        levels.clear()
+        monkeypatch.setattr(tree_growth, "FEW_ROWS", few)
+        monkeypatch.setattr(tree_growth, "BRANCH_ROWS", 2 * few)
+        models = tree_growth.fit_all(sample, borders, fits)
+        found = [tree_models.probabilities(m, x).tolist() for m in models], [sorted(m["value"]) for m in models]
+        results[few] = len(levels), found, tree_growth.importances(sample, borders, [1], 3)[0]
+    assert results[50_000][0] == 1 < results[60][0] < results[0][0]
+    for few in (60, 50_000):
+        assert results[few][1] == results[0][1]
+        assert results[few][2] == pytest.approx(results[0][2])
+
+
 def test_one_class_and_constant_columns(spark):
     x = np.full((10, 2), np.nan)
     fits = [tree_growth.Fit(model, params, (0, 1), -1) for model, params in (
