@@ -78,6 +78,20 @@ def test_boosting_follows_plain_rounds(spark, monkeypatch):
         assert tree_models.probabilities(model, xs) == pytest.approx(1 / (1 + np.exp(-steep * score)), abs=1e-6)
 
 
+def test_boosting_counts_equal_rows_and_goes_on_with_one(spark):
+    x, y = rows(120)
+    x = x[:, [0, 2]]
+    once, borders = growing(spark, x, y)
+    many = once.unionByName(once).unionByName(once)
+    blocks = tree_growth._blocks(many, [1], 2, np.zeros(1)).collect()
+    bins = tree_models.to_bins(borders, x)
+    alike = {(bins[i, 1], y[i], i % 4) for i in range(120)}
+    assert sum(len(b[0]) for b in blocks) == len(alike) and sum(b[3].sum() for b in blocks) == 360
+    fit = tree_growth.Fit("gradient_boosting", {"loss": "exponential", "rate": 0.5}, (0, 1), 1)
+    one, three = (tree_growth.fit_all(sample, borders, [fit])[0] for sample in (once, many))
+    assert tree_models.probabilities(three, x) == pytest.approx(tree_models.probabilities(one, x))
+
+
 def test_every_family_learns_and_survives_storage(spark):
     x, y = rows()
     new, truth = rows(seed=2)
