@@ -190,3 +190,16 @@ def test_loaded_models_score_as_saved(spark, sf001):
     found = E.model_save_reload(spark, sf001)
     assert found.count() == 5 * spark.read.parquet(f"{sf001}/subscriptions.parquet").count()
     assert found.where("probability_saved <> probability_loaded or prediction_saved <> prediction_loaded").count() == 0
+
+
+def test_small_boosted_fits_need_no_job_for_each_level(spark, monkeypatch):
+    x, y = rows()
+    sample, borders = growing(spark, x, y)
+    fits = [tree_growth.Fit("gradient_boosting", {"loss": loss, "rate": 0.5}, (0, 1), fold) for loss in ("logistic", "exponential") for fold in (0, 1)]
+    levels, total = [], tree_growth._Spread.total
+    monkeypatch.setattr(tree_growth._Spread, "total", lambda *args: levels.append(1) or total(*args))
+    within = [tree_models.probabilities(m, x).tolist() for m in tree_growth.fit_all(sample, borders, fits)]
+    assert not levels
+    monkeypatch.setattr(tree_growth, "FEW_ALIKE", 0)
+    assert [tree_models.probabilities(m, x).tolist() for m in tree_growth.fit_all(sample, borders, fits)] == within
+    assert levels
