@@ -192,6 +192,24 @@ def test_loaded_models_score_as_saved(spark, sf001):
     assert found.where("probability_saved <> probability_loaded or prediction_saved <> prediction_loaded").count() == 0
 
 
+def test_scores_of_cells_are_those_of_the_fitted_models(spark, monkeypatch):
+    monkeypatch.setattr(tree_growth, "SAMPLES_AT_ONCE", 3)
+    x, y = rows()
+    sample, borders = growing(spark, x, y)
+    fits = [tree_growth.Fit("random_forest", {"trees": 7}, (0, 1), 1, 3), tree_growth.Fit("random_forest", {"trees": 7}, (0, 1), 2, 3),
+            tree_growth.Fit("decision_tree", {}, (2,)), tree_growth.Fit("bagging", {"member": "forest"}, (0, 1), 2, 3),
+            tree_growth.Fit("adaboost", {"variant": "SAMME", "rate": 0.5}, (0, 2), 0)]
+    stops = [[7, 2], [7, 2], [None], [None], [None]]
+    bins = tree_models.to_bins(borders, x).astype(np.uint8)
+    cells = sample.select(tree_growth.cell_of(fits)[1].alias("cell")).distinct()
+    found = {(r["fit"], r["stop"], bytes(r["cell"])): r["probability"] for r in tree_growth.cell_scores(sample, borders, fits, stops, cells).collect()}
+    assert len(found) == cells.count() * 7
+    for i, (fit, model) in enumerate(zip(fits, tree_growth.fit_all(sample, borders, fits))):
+        for stop, trees in enumerate(stops[i]):
+            expected = tree_models.probabilities({**model, "roots": model["roots"][:trees]}, x)
+            assert [found[i, stop, b.tobytes()] for b in bins] == pytest.approx(expected), fit
+
+
 def test_small_boosted_fits_need_no_job_for_each_level(spark, monkeypatch):
     x, y = rows()
     sample, borders = growing(spark, x, y)
